@@ -2,17 +2,18 @@
 
 A job reads the tables it needs from ``<data_dir>/<table>.parquet`` and returns
 the result DataFrame lazily. Jobs that write tables (loads, streams, quality
-reports) live in ``tellerflow.plans.loads`` and ``tellerflow.streaming``.
+reports) write into a fresh run folder under the session's shared root (see
+``tellerflow.sources.storage``) and return what they stored, read back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerflow.operators import identity, profiling
-from tellerflow.plans import analytics
-from tellerflow.sources.extract import read_extract
-from tellerflow.sources.storage import read_table, table_path
+from tellerflow.operators import constraints, dimensions, facts, identity, profiling, staging
+from tellerflow.plans import analytics, loads
+from tellerflow.sources.extract import read_extract, read_increments
+from tellerflow.sources.storage import new_run_dir, read_layer, read_table, table_path, write_layer
 
 
 def _extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,3 +264,185 @@ def approx_value_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_heavy_accounts(_t(spark, data_dir, "fact_transaction"), _t(spark, data_dir, "dim_product"))
+
+
+# ---------------------------------------------------------------- staging, cleansing and loading
+
+
+def _silver_job(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+    """Stage one silver table from the extract, store it (overwriting) and read it back."""
+    root = new_run_dir(spark, name)
+    write_layer(build(_extract(spark, data_dir)), root, "silver", name, "overwrite")
+    return read_layer(spark, root, "silver", name)
+
+
+def stage_clients_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _silver_job(spark, data_dir, "stg_client", staging.stage_clients)
+
+
+def stage_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _silver_job(spark, data_dir, "stg_product", staging.stage_products)
+
+
+def stage_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _silver_job(spark, data_dir, "stg_transaction", staging.stage_transactions)
+
+
+def stage_interactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _silver_job(spark, data_dir, "stg_interaction", staging.stage_interactions)
+
+
+def land_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.land_extract(spark, table_path(data_dir, "activity_extract"), new_run_dir(spark, "land_extract"))
+
+
+def stage_silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "stage_silver")
+    return loads.stage_silver(spark, _extract(spark, data_dir), root)
+
+
+def cleanse_clients_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.cleanse_clients(staging.stage_clients(_extract(spark, data_dir)))
+
+
+def cleanse_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.cleanse_products(staging.stage_products(_extract(spark, data_dir)))
+
+
+def ensure_unknown_member_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.ensure_unknown_member(_t(spark, data_dir, "dim_product"))
+
+
+def assign_surrogate_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    cleansed = dimensions.cleanse_clients(staging.stage_clients(_extract(spark, data_dir)))
+    return dimensions.new_client_keys(cleansed, _t(spark, data_dir, "dim_client"))
+
+
+def _append_gold(spark: SparkSession, job: str, table: str, existing: DataFrame, added: DataFrame) -> DataFrame:
+    """Append ``added`` to the warehouse's ``table`` (stored beside the read-only base) and return the whole table."""
+    root = new_run_dir(spark, job)
+    write_layer(added, root, "gold", table, "append")
+    return existing.unionByName(read_layer(spark, root, "gold", table))
+
+
+def load_client_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    dim_client = _t(spark, data_dir, "dim_client")
+    cleansed = dimensions.cleanse_clients(staging.stage_clients(_extract(spark, data_dir)))
+    keys = dimensions.new_client_keys(cleansed, dim_client)
+    added = keys.join(cleansed, "client_number").select(*dimensions.DIM_CLIENT_COLUMNS)
+    return _append_gold(spark, "load_client_dimension", "dim_client", dim_client.select(*dimensions.DIM_CLIENT_COLUMNS), added)
+
+
+def load_product_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New accounts appended after the constraint checks pass on the whole resulting dimension."""
+    dim_product = _t(spark, data_dir, "dim_product")
+    cleansed = dimensions.cleanse_products(staging.stage_products(_extract(spark, data_dir)))
+    added = dimensions.new_products(cleansed, dim_product).checkpoint(eager=True)
+    combined = dim_product.select(*dimensions.DIM_PRODUCT_COLUMNS).unionByName(added)
+    constraints.assert_valid("dim_product", constraints.table_checks("dim_product", combined))
+    return _append_gold(
+        spark, "load_product_dimension", "dim_product", dim_product.select(*dimensions.DIM_PRODUCT_COLUMNS), added
+    )
+
+
+def resolve_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facts.resolve_transactions(
+        staging.stage_transactions(_extract(spark, data_dir)),
+        _t(spark, data_dir, "dim_client"),
+        _t(spark, data_dir, "dim_product"),
+    )
+
+
+def load_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    fact = _t(spark, data_dir, "fact_transaction")
+    resolved = facts.resolve_transactions(
+        staging.stage_transactions(_extract(spark, data_dir)),
+        _t(spark, data_dir, "dim_client"),
+        _t(spark, data_dir, "dim_product"),
+    )
+    root = new_run_dir(spark, "load_transactions")
+    write_layer(facts.load_transactions(resolved, fact), root, "gold", "fact_transaction", "append")
+    return read_layer(spark, root, "gold", "fact_transaction")
+
+
+def resolve_interactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facts.resolve_interactions(
+        staging.stage_interactions(_extract(spark, data_dir)), _t(spark, data_dir, "dim_client")
+    )
+
+
+def load_interactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    fact = _t(spark, data_dir, "fact_interaction")
+    resolved = facts.resolve_interactions(
+        staging.stage_interactions(_extract(spark, data_dir)), _t(spark, data_dir, "dim_client")
+    )
+    root = new_run_dir(spark, "load_interactions")
+    write_layer(facts.load_interactions(resolved, fact), root, "gold", "fact_interaction", "append")
+    return read_layer(spark, root, "gold", "fact_interaction")
+
+
+def check_constraints_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return constraints.check_constraints(
+        _t(spark, data_dir, "dim_client"),
+        _t(spark, data_dir, "dim_product"),
+        _t(spark, data_dir, "fact_transaction"),
+        _t(spark, data_dir, "fact_interaction"),
+    )
+
+
+def upsert_client_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type 1 refresh of the client dimension, written as a new version beside the old one."""
+    cleansed = dimensions.cleanse_clients(staging.stage_clients(_extract(spark, data_dir)))
+    upserted = dimensions.upsert_client_dimension(cleansed, _t(spark, data_dir, "dim_client"))
+    root = new_run_dir(spark, "upsert_client_dimension")
+    write_layer(upserted, root, "gold", "dim_client", "overwrite")
+    return read_layer(spark, root, "gold", "dim_client")
+
+
+def upsert_product_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type 1 refresh of the product dimension from each account's latest enrollment, as a new version."""
+    incoming = dimensions.latest_enrollments(_extract(spark, data_dir))
+    upserted = dimensions.upsert_product_dimension(incoming, _t(spark, data_dir, "dim_product"))
+    root = new_run_dir(spark, "upsert_product_dimension")
+    write_layer(upserted, root, "gold", "dim_product", "overwrite")
+    return read_layer(spark, root, "gold", "dim_product")
+
+
+def build_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full load of the extract into a fresh warehouse; raises on the first broken rule."""
+    return loads.build_warehouse(
+        spark, table_path(data_dir, "activity_extract"), new_run_dir(spark, "build_warehouse")
+    )
+
+
+def verify_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the full load, then read back every silver and gold table it stored.
+
+    When the load stops at a broken rule, the tables written before it are
+    reported.
+    """
+    root = new_run_dir(spark, "verify_layers")
+    try:
+        loads.build_warehouse(spark, table_path(data_dir, "activity_extract"), root)
+    except constraints.ConstraintViolationError:
+        pass
+    return loads.verify_layers(spark, root)
+
+
+def load_increment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = loads.Warehouse(
+        spark,
+        _t(spark, data_dir, "dim_client"),
+        _t(spark, data_dir, "dim_product"),
+        _t(spark, data_dir, "fact_transaction"),
+        _t(spark, data_dir, "fact_interaction"),
+        new_run_dir(spark, "load_increment"),
+    )
+    return loads.load_increment(wh, read_increments(spark, table_path(data_dir, "extract_increments")))
+
+
+def profile_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All scalar quality measures of the extract, stored as a data quality table."""
+    root = new_run_dir(spark, "profile_report")
+    write_layer(profiling.profile_report(_extract(spark, data_dir)), root, "quality", "profile_report", "overwrite")
+    return read_layer(spark, root, "quality", "profile_report")

@@ -65,9 +65,14 @@ class SchemaMismatchError(ValueError):
     """The source does not carry the declared columns."""
 
 
+def _type_name(t: T.DataType) -> str:
+    # A time of receipt stored with or without a zone is the same column.
+    return "timestamp" if isinstance(t, (T.TimestampType, T.TimestampNTZType)) else t.simpleString()
+
+
 def _check_columns(df: DataFrame, expected: T.StructType, source: str) -> None:
-    got = [(f.name, f.dataType) for f in df.schema.fields]
-    want = [(f.name, f.dataType) for f in expected.fields]
+    got = [(f.name, _type_name(f.dataType)) for f in df.schema.fields]
+    want = [(f.name, _type_name(f.dataType)) for f in expected.fields]
     if got != want:
         raise SchemaMismatchError(f"{source}: columns {got} do not match the declared schema {want}")
 
