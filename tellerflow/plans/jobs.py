@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerflow.operators import constraints, dimensions, facts, identity, profiling, staging
+from tellerflow.operators import constraints, dimensions, facts, identity, learning, profiling, staging
 from tellerflow.plans import analytics, loads
 from tellerflow.sources.extract import read_extract, read_increments
 from tellerflow.sources.storage import new_run_dir, read_layer, read_table, table_path, write_layer
+from tellerflow.streaming import increments
 
 
 def _extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,3 +447,55 @@ def profile_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "profile_report")
     write_layer(profiling.profile_report(_extract(spark, data_dir)), root, "quality", "profile_report", "overwrite")
     return read_layer(spark, root, "quality", "profile_report")
+
+
+# ---------------------------------------------------------------- deliveries as a stream
+
+
+def _deliveries(data_dir: str) -> str:
+    """The delivered extract files, as a path pattern a file stream can follow."""
+    return f"{data_dir.rstrip('/')}/extract_increments*.parquet"
+
+
+def stream_increments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = loads.Warehouse(
+        spark,
+        _t(spark, data_dir, "dim_client"),
+        _t(spark, data_dir, "dim_product"),
+        _t(spark, data_dir, "fact_transaction"),
+        _t(spark, data_dir, "fact_interaction"),
+        new_run_dir(spark, "stream_increments"),
+    )
+    return increments.stream_increments(spark, _deliveries(data_dir), wh)
+
+
+def stream_channel_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return increments.stream_channel_totals(spark, _deliveries(data_dir), new_run_dir(spark, "stream_channel_totals"))
+
+
+def stream_late_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return increments.stream_late_rows(spark, _deliveries(data_dir), new_run_dir(spark, "stream_late_rows"))
+
+
+# ---------------------------------------------------------------- learned jobs
+
+
+def fraud_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.fraud_classifier(
+        _t(spark, data_dir, "fraud_labels"), _t(spark, data_dir, "fact_transaction"), _t(spark, data_dir, "dim_product")
+    )
+
+
+def churn_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.churn_model(
+        _t(spark, data_dir, "dim_client"), _t(spark, data_dir, "fact_transaction"), _t(spark, data_dir, "fact_interaction")
+    )
+
+
+def customer_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.customer_clusters(
+        _t(spark, data_dir, "dim_client"),
+        _t(spark, data_dir, "fact_transaction"),
+        _t(spark, data_dir, "fact_interaction"),
+        _t(spark, data_dir, "dim_product"),
+    )

@@ -70,7 +70,7 @@ def _type_name(t: T.DataType) -> str:
     return "timestamp" if isinstance(t, (T.TimestampType, T.TimestampNTZType)) else t.simpleString()
 
 
-def _check_columns(df: DataFrame, expected: T.StructType, source: str) -> None:
+def check_columns(df: DataFrame, expected: T.StructType, source: str) -> None:
     got = [(f.name, _type_name(f.dataType)) for f in df.schema.fields]
     want = [(f.name, _type_name(f.dataType)) for f in expected.fields]
     if got != want:
@@ -97,7 +97,7 @@ def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_extract_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read an extract stored as Parquet, failing unless it carries exactly the declared columns."""
     df = spark.read.parquet(path)
-    _check_columns(df, EXTRACT_SCHEMA, path)
+    check_columns(df, EXTRACT_SCHEMA, path)
     return df
 
 
@@ -111,5 +111,5 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
 def read_increments(spark: SparkSession, path: str) -> DataFrame:
     """Read later deliveries of the extract (extract columns plus batch_number, received_at)."""
     df = spark.read.parquet(path)
-    _check_columns(df, INCREMENT_SCHEMA, path)
+    check_columns(df, INCREMENT_SCHEMA, path)
     return df
