@@ -499,3 +499,9 @@ def customer_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
         _t(spark, data_dir, "fact_interaction"),
         _t(spark, data_dir, "dim_product"),
     )
+
+
+def fraud_model_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.fraud_model_quality(
+        _t(spark, data_dir, "fraud_labels"), _t(spark, data_dir, "fact_transaction"), _t(spark, data_dir, "dim_product")
+    )

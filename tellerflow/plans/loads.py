@@ -340,23 +340,17 @@ def load_increment(
     for i in range(0, len(pending), step):
         chunk = pending[i : i + step]
         inc = increments.filter(F.col("batch_number").isin(chunk))
-        adds = _increment_additions(wh, inc)
+        adds = {t: df.checkpoint(eager=True) for t, df in _increment_additions(wh, inc).items()}
         for table, df in adds.items():
-            _write_partitions(df.checkpoint(eager=True), wh.additions_path(table))
-        read_rows = inc.groupBy("batch_number").agg(F.count(F.lit(1)).alias("rows_read"))
-        report = read_rows
+            _write_partitions(df, wh.additions_path(table))
+        report = inc.groupBy("batch_number").agg(F.count(F.lit(1)).alias("rows_read"))
         for table, name in (
             ("dim_client", "clients_added"),
             ("dim_product", "accounts_added"),
             ("fact_transaction", "transactions_added"),
             ("fact_interaction", "interactions_added"),
         ):
-            added = (
-                spark.read.parquet(wh.additions_path(table))
-                .filter(F.col("batch_number").isin(chunk))
-                .groupBy("batch_number")
-                .agg(F.count(F.lit(1)).alias(name))
-            )
+            added = adds[table].groupBy("batch_number").agg(F.count(F.lit(1)).alias(name))
             report = report.join(added, "batch_number", "left")
         report = report.select(
             F.col("batch_number").cast("int"),
