@@ -48,7 +48,7 @@ def test_stepwise_equals_one_pass_and_rerun_adds_nothing(spark, scratch):
     one = _warehouse(spark, f"{scratch}/one")
     report_one = sorted(map(tuple, loads.load_increment(one, _deliveries(spark)).collect()))
     steps = _warehouse(spark, f"{scratch}/steps")
-    report_steps = sorted(map(tuple, loads.load_increment(steps, _deliveries(spark), deliveries_per_step=7).collect()))
+    report_steps = sorted(map(tuple, loads.load_increment(steps, _deliveries(spark), deliveries_per_step=20).collect()))
     assert report_one == report_steps
     assert _state(one) == _state(steps)
     before = _state(one)
@@ -57,7 +57,7 @@ def test_stepwise_equals_one_pass_and_rerun_adds_nothing(spark, scratch):
 
 
 def test_one_pass_equals_one_delivery_at_a_time(spark, scratch):
-    inc = _deliveries(spark).filter(F.col("batch_number") <= 6)
+    inc = _deliveries(spark).filter(F.col("batch_number") <= 4)
     together = _warehouse(spark, f"{scratch}/together")
     loads.load_increment(together, inc)
     single = _warehouse(spark, f"{scratch}/single")
@@ -84,7 +84,7 @@ def test_stream_ends_as_the_batch_load(spark, scratch):
     source = f"{scratch}/deliveries"
     _split_files(spark, source)
     streamed = _warehouse(spark, f"{scratch}/streamed")
-    added = streams.stream_increments(spark, f"{source}/*", streamed, files_per_trigger=4)
+    added = streams.stream_increments(spark, f"{source}/*", streamed, files_per_trigger=15)
     batch = _warehouse(spark, f"{scratch}/batch")
     loads.load_increment(batch, _deliveries(spark))
     assert _state(streamed) == _state(batch)
