@@ -90,6 +90,8 @@ def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

@@ -12,7 +12,14 @@ from .conftest import data_root
 def test_csv_round_trip_lands_every_line(spark, scratch):
     source = spark.read.parquet(os.path.join(data_root(), "sf0.001", "activity_extract.parquet"))
     csv_path = f"{scratch}/extract_csv"
-    source.coalesce(1).write.option("header", True).option("escape", '"').csv(csv_path)
+    (
+        source.coalesce(1)
+        .write.option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(csv_path)
+    )
     bronze = loads.land_extract(spark, f"{csv_path}/*.csv", f"{scratch}/wh")
     assert bronze.columns == list(EXTRACT_COLUMNS)
     # CSV cannot tell an empty field from a missing one, so blanks land as NULL.
