@@ -30,8 +30,8 @@ TEXT_LIMITS = {
         "city": 100,
     },
     "dim_product": {"account_number": 20, "product_type": 50, "account_status": 20},
-    "fact_transaction": {"transaction_type": 50, "channel": 50},
-    "fact_interaction": {"channel": 50, "interaction_type": 50, "resolved_flag": 5},
+    "fact_transaction": {"channel": 50},
+    "fact_interaction": {"channel": 50, "resolved_flag": 5},
 }
 
 PRIMARY_KEYS = {
