@@ -10,9 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerflow.llm import fertility, packing, pieces
+from tellerflow.llm import exact_dedup, fertility, packing, pieces, sharding, toxicity, url_filter
 from tellerflow.llm.storage import stored
-from tellerflow.sources.storage import read_table
+from tellerflow.sources.storage import new_run_dir, read_table
 
 
 def vocabulary(name: str) -> str:
@@ -39,3 +39,35 @@ def best_fit_packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = packing.token_pieces(docs, vocabulary("byte_bpe_50k.tiktoken"))
     sizes = cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(stored(sizes, "token_pieces"))
+
+
+def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document; a fifth of the ids is held out from learning."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", held_out, "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    return toxicity.score_texts(docs, docs.where(~F.col("held_out")).join(labels, "doc_id"))
+
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, fitting rule and verdict for every page."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def exact_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents compared by text, through a new digest index in the shared folder."""
+    folder = new_run_dir(spark, "text_index")
+    index = exact_dedup.open_index(spark, f"text_index_{folder[-12:]}", folder)
+    return exact_dedup.add_batch(read_table(spark, data_dir, "documents").select("doc_id", "text"), index).drop("row")
+
+
+def sharding_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard of 24 with nearly equal bytes, and its place there."""
+    text = F.coalesce("text", F.lit(""))
+    sized = read_table(spark, data_dir, "documents").select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    records = stored(sized.withColumn("virtual_slot", sharding.virtual_slot("doc_id", "text_crc32")), "shard_records")
+    placed = sharding.place(records, sharding.slot_map(records, 24), ["doc_id", "text_crc32"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
