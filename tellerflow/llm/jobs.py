@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerflow.llm import exact_dedup, fertility, packing, pieces, sharding, toxicity, url_filter
+from tellerflow.llm import exact_dedup, fertility, packing, pieces, sharding, shingle_join, toxicity, url_filter
 from tellerflow.llm.storage import stored
 from tellerflow.sources.storage import new_run_dir, read_table
 
@@ -71,3 +71,8 @@ def sharding_job(spark: SparkSession, data_dir: str) -> DataFrame:
     records = stored(sized.withColumn("virtual_slot", sharding.virtual_slot("doc_id", "text_crc32")), "shard_records")
     placed = sharding.place(records, sharding.slot_map(records, 24), ["doc_id", "text_crc32"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents linked by 85 % of their 4-word shingles."""
+    return shingle_join.near_duplicates(read_table(spark, data_dir, "documents"), words=4, percent=85)
