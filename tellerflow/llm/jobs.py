@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerflow.llm import exact_dedup, fertility, packing, pieces, sharding, shingle_join, toxicity, url_filter
+from tellerflow.llm import exact_dedup, fertility, packing, pieces, sharding, shingle_join, suffix_dedup, toxicity, url_filter
 from tellerflow.llm.storage import stored
 from tellerflow.sources.storage import new_run_dir, read_table
 
@@ -76,3 +76,16 @@ def sharding_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents linked by 85 % of their 4-word shingles."""
     return shingle_join.near_duplicates(read_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def suffix_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document once passages of 100 bytes that occur before are gone."""
+    cut = suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), 100)
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return cut.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

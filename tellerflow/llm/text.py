@@ -29,11 +29,15 @@ SPACE_BYTES[[9, 10, 11, 12, 13, 32]] = True
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows so that each slice holds about `limit` bytes of text."""
+    """Cut batches between rows so that each slice holds about `limit` bytes of text.
+
+    A struct column is measured by its first field.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
-        ends = text_bytes(batch[column])[1][1:]
+        texts = batch[column]
+        ends = text_bytes(texts.field(0) if pa.types.is_struct(texts.type) else texts)[1][1:]
         cuts = np.flatnonzero(np.diff(ends // limit)) + 1
         for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
             yield batch.slice(start, end - start)
