@@ -65,8 +65,9 @@ def add_batch(docs: DataFrame, index: str, buckets: int = 64) -> DataFrame:
     return judged.select("doc_id", "keep_id", "group_size", kept.alias("kept"), KEY, "row")
 
 
-def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents without exact copies, all columns kept: one row for each normalised text."""
-    columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    rows = docs.select(F.sha2(normalised(), 256).alias("__key"), columns.alias("__doc"))
-    return rows.groupBy("__key").agg(F.max_by("__doc", F.coalesce(F.col("__doc.doc_id"), F.lit(-(2**63)))).alias("__doc")).select("__doc.*")
+def keep_new(docs: DataFrame, index: str, buckets: int = 64) -> DataFrame:
+    """The documents of a batch that add_batch() keeps, with all their columns."""
+    stay = add_batch(docs, index, buckets).where("kept").select(F.col(KEY).alias("__key"), F.col("doc_id").alias("__id"))
+    keyed = docs.withColumn("__key", F.sha2(normalised(), 256))
+    same = (keyed["__key"] == stay["__key"]) & keyed["doc_id"].eqNullSafe(stay["__id"])
+    return keyed.join(stay, same, "left_semi").dropDuplicates(["__key"]).drop("__key")

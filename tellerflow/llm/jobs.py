@@ -52,16 +52,27 @@ def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
+UNWANTED_HOSTS = r"(^|[.-])(casino|bets?|pills|adult|porn|spam|ads)([.-]|$)"
+
+
 def url_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Host, path, fitting rule and verdict for every page."""
-    return url_filter.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+    """Host, path, fitting rule and verdict for every page.
+
+    The trees learn from hosts with unwanted words, and from addresses that a rule allows.
+    """
+    labels = F.when(F.col("host").rlike(UNWANTED_HOSTS), "block").when(F.col("ruled") == "allow", "allow")
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES, labels).drop("url")
+
+
+def new_text_index(spark: SparkSession) -> str:
+    """An empty digest index in a fresh shared folder."""
+    folder = new_run_dir(spark, "text_index")
+    return exact_dedup.open_index(spark, f"text_index_{folder[-12:]}", folder)
 
 
 def exact_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents compared by text, through a new digest index in the shared folder."""
-    folder = new_run_dir(spark, "text_index")
-    index = exact_dedup.open_index(spark, f"text_index_{folder[-12:]}", folder)
-    return exact_dedup.add_batch(read_table(spark, data_dir, "documents").select("doc_id", "text"), index).drop("row")
+    return exact_dedup.add_batch(read_table(spark, data_dir, "documents").select("doc_id", "text"), new_text_index(spark)).drop("row")
 
 
 def sharding_job(spark: SparkSession, data_dir: str) -> DataFrame:

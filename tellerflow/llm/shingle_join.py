@@ -1,10 +1,10 @@
 """Near-duplicate documents by an exact Jaccard join on word shingles.
 
-Shingles have one order throughout: frequent ones last. Two sets that are similar
-enough share a shingle among their first ones, so documents that may link are
-found by those alone. The sets of such a group then go into a prefix tree. A
-traversal shares the overlap of common beginnings, and leaves a subtree once the
-shingles that remain cannot bring it to the threshold.
+Sets that are similar enough differ in few shingles. Cut both into more parts than
+that, by the shingles' hashes, and one part at least is equal. Documents with an
+equal part form a group, and the sets of a group go into a prefix tree. A traversal
+shares the overlap of common beginnings, and leaves a subtree once the shingles that
+remain cannot bring it to the threshold.
 
 Documents with equal sets are joined once. Links are reported as components; a
 document that a traversal has already put into the largest component needs no
@@ -27,9 +27,6 @@ from tellerflow.llm.storage import stored
 from tellerflow.llm.text import LOWER_BYTE_CODES, SpanHasher, add_columns, mix, slices, text_bytes, windows_hash, word_spans
 from tellerflow.operators.components import connected_components
 
-#: Counters for shingle frequencies, shared by shingles with the same hash. They only
-#: shape the order, so their number affects speed, never results.
-COUNTERS = 1 << 20
 #: A prefix tree holds two blocks of so many sets at most.
 BLOCK_SETS = 2000
 
@@ -50,53 +47,54 @@ def shingles(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(values)
 
 
-def shingle_sets(column: pa.Array, words: int, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each text in the common order, and where each text's begin.
-
-    The top bits of a shingle's number say how frequent it is, the rest is its hash.
-    """
+def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each text in ascending order of their hashes, and where each text's begin."""
     rows, values = shingles(column, words)
-    if counts is not None:
-        excess = np.log2(np.maximum(counts[values % np.uint64(COUNTERS)] / max(counts.mean(), 1), 1))
-        level = np.clip(excess - 1, 0, 7).astype(np.uint64)
-        values = (values >> np.uint64(4)) | (level << np.uint64(60))
     order = np.argsort(values)
     order = order[np.argsort(rows[order], kind="stable")]
     rows, values = rows[order], values[order]
     new = np.ones(len(rows), bool)
     new[1:] = (rows[1:] != rows[:-1]) | (values[1:] != values[:-1])
-    return values[new].view(np.int64), np.searchsorted(rows[new], np.arange(len(column) + 1))
-
-
-def count_shingles(docs: DataFrame, words: int) -> np.ndarray:
-    """How many documents have the shingles of each counter, over all documents."""
-    block = 1 << 16
+    return values[new], np.searchsorted(rows[new], np.arange(len(column) + 1))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
-        for batch in slices(batches):
-            values = shingle_sets(batch["text"], words)[0].view(np.uint64)
-            counts += np.bincount((values % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        parts = [part.tobytes() for part in counts.reshape(-1, block)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
 
-    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(block, np.int64)
-        for batch in batches:
-            for counts in batch["counts"]:
-                total += np.frombuffer(counts.as_py(), np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["part", "counts"])
+def part_keys(values: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which two sets that may link share one at least, and where each set's begin.
 
-    schema = "part int, counts binary"
-    parts = docs.select("text").mapInArrow(run, schema).groupBy("part").applyInArrow(add, schema).collect()
-    counts = np.zeros((COUNTERS // block, block), np.int64)
-    for part in parts:
-        counts[part["part"]] = np.frombuffer(part["counts"], np.int64)
-    return counts.ravel()
+    Sets fall into levels by size, so wide that sets which may link are on the same
+    level or on neighbouring ones. A set is cut for its own level and for the next.
+    A level has more parts than two of its sets can differ in. The surplus covers
+    empty parts, which have no key. If two sets are equal in empty parts alone, they
+    both have too many of those; such sets get keys for their lowest shingles too,
+    as many as make sure that similar sets share one.
+    """
+    sizes = np.diff(starts)
+    width = np.log(100 / percent) * 1.001
+    own = np.floor(np.log(np.maximum(sizes, 1)) / width)
+    rows, keys = [], []
+    for level in (own, own + 1):
+        differ = np.floor(2 * np.exp((level + 1) * width) * (100 - percent) / (100 + percent)).astype(np.int64)
+        parts = differ + 4 + differ // 7
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        part = ((values >> np.uint64(32)) * parts[row].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+        new = np.ones(len(row), bool)
+        new[1:] = (row[1:] != row[:-1]) | (part[1:] != part[:-1])
+        first = np.flatnonzero(new)
+        place = mix(mix(level[row[first]].astype(np.uint64)) + part[first].astype(np.uint64))
+        rows.append(row[first])
+        keys.append(mix(place + (np.add.reduceat(mix(values), first) if len(first) else place)))
+        filled = np.bincount(row[first], minlength=len(sizes))
+        for k in np.flatnonzero((sizes > 0) & (filled <= differ)):
+            lowest = values[starts[k] : starts[k + 1] - -(-sizes[k] * percent // 100) + 1]
+            rows.append(np.full(len(lowest), k))
+            keys.append(mix(mix(level[k : k + 1].astype(np.uint64)) + lowest))
+    rows, keys = np.concatenate(rows), np.concatenate(keys)
+    order = np.argsort(rows, kind="stable")
+    return keys[order], np.searchsorted(rows[order], np.arange(len(sizes) + 1))
 
 
 def tree_links(values: np.ndarray, starts: np.ndarray, percent: int) -> np.ndarray:
-    """Component number of each set, given sets in the common order one after the other."""
+    """Component number of each set, given sorted sets one after the other."""
     n, sizes = len(starts) - 1, np.diff(starts)
     names, dense = np.unique(values, return_inverse=True)
     sets = [dense[a:b] for a, b in zip(starts, starts[1:])]
@@ -142,29 +140,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     with A-Z in lower case. Null texts and texts without words link with nothing,
     and neither do rows without a doc_id. Rows that share a doc_id link as one document.
     """
-    counts = docs.sparkSession.sparkContext.broadcast(count_shingles(docs, words))
 
     def summarise(column: pa.Array) -> list[pa.Array]:
-        values, starts = shingle_sets(column, words, counts.value)
-        sizes = np.diff(starts)
-        sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values.view(np.uint64) + np.uint64(k)))]) for k in (1, 2)]
-        keys = [(s[starts[1:]] - s[starts[:-1]]).view(np.int64) for s in sums]
-        first = np.where(sizes > 0, sizes - -(-sizes * percent // 100) + 1, 0)
-        ends = np.concatenate([[0], np.cumsum(first)])
-        chosen = values[np.repeat(starts[:-1] - ends[:-1], first) + np.arange(ends[-1])]
-        return [pa.array(sizes), *map(pa.array, keys), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(chosen))]
-
-    sets = stored(add_columns(docs.select("doc_id", "text"), "text", "n_shingles long, key1 long, key2 long, first array<long>", summarise).drop("text"), "shingle_sets")
+        values, starts = shingle_sets(column, words)
+        sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values + np.uint64(k)))]) for k in (1, 2)]
+        equal = [(s[starts[1:]] - s[starts[:-1]]).view(np.int64) for s in sums]
+        return [pa.array(np.diff(starts)), *map(pa.array, equal)]
+
+    def parts(column: pa.Array) -> list[pa.Array]:
+        keys, starts = part_keys(*shingle_sets(column, words), percent)
+        return [pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(keys.view(np.int64)))]
+
+    sets = stored(add_columns(docs.select("doc_id", "text"), "text", "n_shingles long, key1 long, key2 long", summarise).drop("text"), "shingle_sets")
     usable = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    same = Window.partitionBy("first").orderBy("n_shingles", "doc_id")
-    groups = usable.groupBy("key1", "key2").agg(F.min("doc_id").alias("leader"), F.first("n_shingles").alias("n_shingles"), F.count("*").alias("n"), F.any_value("first").alias("first"))
-    leaders = stored(groups, "distinct_sets")
-    # sorted by size, neighbours connect whatever may link within a shingle's documents
-    near = leaders.select(F.explode("first").alias("first"), "n_shingles", F.col("leader").alias("doc_id"))
-    near = near.select("doc_id", "n_shingles", F.lag("doc_id").over(same).alias("other"), F.lag("n_shingles").over(same).alias("smaller"))
-    near = near.where(f"other != doc_id AND 100 * smaller >= {percent} * n_shingles").select("doc_id", "other").distinct()
-    candidates = connected_components(near)
-    links = _verified(docs, stored(candidates.join(leaders.select(F.col("leader").alias("node"), "n_shingles"), "node"), "shingle_groups"), words, percent, counts)
+    leaders = stored(usable.groupBy("key1", "key2").agg(F.min("doc_id").alias("leader"), F.first("n_shingles").alias("n_shingles"), F.count("*").alias("n")), "distinct_sets")
+    keyed = add_columns(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), "text", "part_keys array<long>", parts)
+    same = Window.partitionBy("key").orderBy("doc_id")
+    near = keyed.select(F.explode("part_keys").alias("key"), "doc_id").select("doc_id", F.lag("doc_id").over(same).alias("other"))
+    candidates = connected_components(near.where("other != doc_id").distinct())
+    groups = candidates.join(leaders.select(F.col("leader").alias("node"), "n_shingles"), "node")
+    links = _verified(docs, stored(groups, "shingle_groups"), words, percent)
     copies = _copies(usable, leaders)
     joined = connected_components(links.unionByName(copies))
     return sets.join(joined, sets["doc_id"] == joined["node"], "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
@@ -176,7 +171,7 @@ def _copies(sets: DataFrame, leaders: DataFrame) -> DataFrame:
     return sets.join(shared, ["key1", "key2"]).where("doc_id != leader").select("doc_id", F.col("leader").alias("other"))
 
 
-def _verified(docs: DataFrame, groups: DataFrame, words: int, percent: int, counts) -> DataFrame:
+def _verified(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
     """Links that connect what is similar within each group of candidates.
 
     A group of more than BLOCK_SETS sets is cut into blocks by size, and every two
@@ -191,8 +186,8 @@ def _verified(docs: DataFrame, groups: DataFrame, words: int, percent: int, coun
     placed = blocks.join(meets, (blocks["component"] == meets["component"]) & (blocks["block"] == meets["own"])).groupBy("node").agg(F.collect_list("tree").alias("trees"))
 
     def sets(column: pa.Array) -> list[pa.Array]:
-        values, starts = shingle_sets(column, words, counts.value)
-        return [pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values))]
+        values, starts = shingle_sets(column, words)
+        return [pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values.view(np.int64)))]
 
     texts = docs.select("doc_id", "text").join(placed, F.col("doc_id") == F.col("node")).select("doc_id", "text", "trees")
     members = add_columns(texts, "text", "shingles array<long>", sets).select(F.explode("trees").alias("tree"), "doc_id", "shingles")
@@ -202,7 +197,7 @@ def _verified(docs: DataFrame, groups: DataFrame, words: int, percent: int, coun
         for tree in _runs(batches, "tree"):
             ids, column = tree["doc_id"].to_numpy(), tree["shingles"]
             starts = column.offsets.to_numpy().astype(np.int64)
-            component = tree_links(column.flatten().to_numpy(), starts - starts[0], percent)
+            component = tree_links(column.flatten().to_numpy().view(np.uint64), starts - starts[0], percent)
             frame = pd.DataFrame({"doc_id": ids, "component": component})
             frame["other"] = frame.groupby("component")["doc_id"].transform("min")
             frame = frame[frame["doc_id"] != frame["other"]]

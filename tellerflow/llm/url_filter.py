@@ -1,7 +1,7 @@
 """URL filter: host and path rules first, then gradient-boosted trees on lexical features.
 
-The URLs that a rule decides are the labelled examples. The trees learn from them
-how blocked addresses look, and judge the URLs that no rule fits.
+The trees learn from labelled URLs how blocked addresses look, and judge the URLs
+that no rule fits. Unless other labels are given, the rules provide them.
 """
 
 from __future__ import annotations
@@ -72,10 +72,10 @@ def suffix_statistics(urls: DataFrame) -> DataFrame:
     Shares lean towards the overall share where few URLs are labelled.
     """
     keyed = urls.withColumn("suffix_key", F.substring_index("host", ".", -1)).withColumn("site_key", F.substring_index("host", ".", -2))
-    blocked = F.avg((F.col("ruled") == "block").cast("double"))
+    blocked = F.avg((F.col("known") == "block").cast("double"))
     overall = keyed.agg(F.coalesce(blocked, F.lit(0.5))).first()[0]
     for kind in ("suffix", "site"):
-        labelled = F.count("ruled")
+        labelled = F.count("known")
         share = (F.coalesce(blocked, F.lit(0.0)) * labelled + 10 * overall) / (labelled + 10)
         keyed = keyed.join(keyed.groupBy(f"{kind}_key").agg(share.alias(f"{kind}_share")), f"{kind}_key")
     return keyed.drop("suffix_key", "site_key")
@@ -83,7 +83,7 @@ def suffix_statistics(urls: DataFrame) -> DataFrame:
 
 def fit(features: DataFrame, training_rows: int = TRAINING_ROWS) -> GBTClassificationModel | None:
     """Trees fitted on labelled rows; None if the labels are not of both kinds."""
-    labelled = features.where("ruled IS NOT NULL").withColumn("label", (F.col("ruled") == "block").cast("double"))
+    labelled = features.where("known IS NOT NULL").withColumn("label", (F.col("known") == "block").cast("double"))
     kinds = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     if len(kinds) < 2:
         return None
@@ -93,15 +93,17 @@ def fit(features: DataFrame, training_rows: int = TRAINING_ROWS) -> GBTClassific
     return GBTClassifier(featuresCol="features", labelCol="label", maxIter=10, maxDepth=4, seed=7).fit(sample.select("features", "label"))
 
 
-def judge_urls(urls: DataFrame, rules: dict[str, str], threshold: float = 0.5) -> DataFrame:
+def judge_urls(urls: DataFrame, rules: dict[str, str], labels: Column | None = None, threshold: float = 0.5) -> DataFrame:
     """Add host, path, rule, block_score and verdict (`allow` or `block`) to every URL of a stored table.
 
-    The rule's word is final; the trees decide the rest. Without labels of both
+    The rule's word is final; the trees decide the rest. `labels` (block, allow or
+    null) may use the columns host, path, rule and ruled, the rule's word. Without labels of both
     kinds, URLs that no rule fits are allowed. Null and malformed URLs are judged
     like any other. Columns that have one of the new names are replaced.
     """
-    known = [c for c in urls.columns if c not in {*LEXICAL, *SUFFIX_STATISTICS, "host", "path", "rule", "ruled", "block_score", "verdict"}]
+    known = [c for c in urls.columns if c not in {*LEXICAL, *SUFFIX_STATISTICS, "host", "path", "rule", "ruled", "known", "block_score", "verdict"}]
     split = apply_rules(split_url(urls.select(*[F.col(f"`{c}`") for c in known])), rules)
+    split = split.withColumn("known", F.col("ruled") if labels is None else labels)
     columns = LEXICAL + SUFFIX_STATISTICS
     features = VectorAssembler(inputCols=columns, outputCol="features").transform(suffix_statistics(lexical_features(split)))
     model = fit(features)
