@@ -22,8 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(edges.sparkSession)
     a, b = (F.col(f"`{c}`") for c in edges.columns[:2])
-    nodes = edges.select(F.explode(F.array(a, b)).alias("node")).where("node IS NOT NULL").distinct().checkpoint()
-    links = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(a != b).distinct().checkpoint()
+    given = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u IS NOT NULL").distinct().checkpoint()
+    links = given.where("u != v")
     seen = None
     while (state := _state(links)) != seen:
         seen = state
@@ -34,6 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         nearest = links.groupBy("u").agg(F.min("v").alias("low")).checkpoint()
         rest = links.join(nearest, "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
         links = nearest.select("u", F.col("low").alias("v")).unionByName(rest).distinct().checkpoint()
+    nodes = given.select(F.explode(F.array("u", "v")).alias("node")).distinct()
     return nodes.join(links, nodes["node"] == links["u"], "left").select("node", F.coalesce("v", "node").alias("component"))
 
 
