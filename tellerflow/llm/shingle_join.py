@@ -117,9 +117,12 @@ def tree_links(values: np.ndarray, starts: np.ndarray, percent: int) -> np.ndarr
         member[sets[query]] = True
         passed = np.cumsum(member)  # shingles of the query up to each one in the order
         overlap, closed, linked = np.zeros(len(depths) + 1, np.int64), None, [query]
-        for k, common in zip(order, shared):
-            if closed is not None and common >= closed:
-                continue  # still in the subtree that was left
+        alike = (100 * np.minimum(sizes, sizes[query]) >= percent * np.maximum(sizes, sizes[query])).tolist()
+        common = 0  # how much of the last path that was followed still holds
+        for k, same in zip(order, shared):
+            common = min(common, same)
+            if not alike[k] or (closed is not None and common >= closed):
+                continue  # of another size, or still in the subtree that was left
             rest = sets[k][common:]
             overlap[common + 1 : sizes[k] + 1] = overlap[common] + np.cumsum(member[rest])
             here = overlap[common + 1 : sizes[k] + 1]
@@ -129,6 +132,7 @@ def tree_links(values: np.ndarray, starts: np.ndarray, percent: int) -> np.ndarr
             both = overlap[sizes[k]]
             if closed is None and 100 * both >= percent * (sizes[query] + sizes[k] - both):
                 linked.append(k)
+            common = len(depths)
         component[np.isin(component, component[linked])] = component[linked].min()
 
 
