@@ -134,6 +134,17 @@ def table_checks(
     return reduce(DataFrame.unionByName, parts)
 
 
+def broken_rule(table: str, calendar_start: str = CALENDAR_START, calendar_end: str = CALENDAR_END) -> Column:
+    """Name of the first rule that a row breaks by itself (text lengths, dates), or NULL."""
+    rules = [(f"len_{c}_max_{limit}", F.length(c) > limit) for c, limit in TEXT_LIMITS[table].items()]
+    day = "signup_date_key" if table == "dim_client" else "date_key"
+    if table in FACT_NOT_NULL:
+        rules.append((f"nn_{day}", F.col(day).isNull()))
+    if table != "dim_product":
+        rules.append((f"fk_{day}_dim_date", F.col(day).isNotNull() & ~_in_calendar(F.col(day), calendar_start, calendar_end)))
+    return F.coalesce(*[F.when(broken, F.lit(name)) for name, broken in rules])
+
+
 def check_constraints(
     dim_client: DataFrame,
     dim_product: DataFrame,

@@ -6,11 +6,7 @@ are the connected components of these links.
 
 The graph is bipartite: clients on one side, shared values ("groups") on the
 other, so a value shared by many clients costs one edge per client instead of
-one per pair. Components are found by min-label propagation with DataFrame
-joins and aggregations: every group takes the smallest label of its members,
-every client the smallest label of its groups, until nothing changes. Each
-round's labels are checkpointed to the shared checkpoint folder, which keeps
-lineage short and lets a lost executor recompute from the last round only.
+one per pair. The number of rounds grows with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -20,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerflow.sources.storage import ensure_checkpoint_dir
+from tellerflow.operators.components import connected_components
 
 _SEP = "\u0001"
 
@@ -45,34 +41,17 @@ def identity_links(dim_client: DataFrame) -> DataFrame:
     return members.join(shared.select("group"), "group", "left_semi")
 
 
-def connected_labels(members: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_labels(members: DataFrame) -> DataFrame:
     """Label every client in ``members`` with the smallest client_number of its component."""
-    spark = members.sparkSession
-    ensure_checkpoint_dir(spark)
-    members = members.checkpoint(eager=True)
-    labels = members.select("client_number").distinct().withColumn("label", F.col("client_number"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        group_label = (
-            members.join(labels, "client_number").groupBy("group").agg(F.min("label").alias("label"))
-        )
-        proposed = members.join(group_label, "group").groupBy("client_number").agg(F.min("label").alias("_new"))
-        updated = (
-            labels.join(proposed, "client_number", "left")
-            .select("client_number", F.least("label", F.coalesce("_new", "label")).alias("label"), "label")
-            .toDF("client_number", "label", "_old")
-            .checkpoint(eager=True)
-        )
-        changed = updated.filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.select("client_number", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"identity labels did not settle within {max_rounds} rounds")
+    # every group is a node too; its prefix sorts it after all client numbers
+    edges = members.select(F.concat(F.lit("0"), "client_number").alias("a"), F.concat(F.lit("1"), "group").alias("b"))
+    found = connected_components(edges).filter(F.col("node").startswith("0"))
+    return found.select(F.expr("substring(node, 2)").alias("client_number"), F.expr("substring(component, 2)").alias("label"))
 
 
-def identity_clusters(dim_client: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_clusters(dim_client: DataFrame) -> DataFrame:
     """Clients in clusters of two or more: client_number, cluster_id (smallest member), cluster_size."""
-    labels = connected_labels(identity_links(dim_client), max_rounds)
+    labels = connected_labels(identity_links(dim_client))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (
         labels.join(sizes, "label")

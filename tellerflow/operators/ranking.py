@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from tellerflow.sources.storage import ensure_checkpoint_dir
 
-# The size table has one row per partition; broadcasting it is safe below this.
-MAX_RANK_PARTITIONS = 200_000
+# The size table has one row per partition. It is broadcast up to this many; beyond, the join is left to the planner.
+BROADCAST_PARTITIONS = 200_000
 
 
 def with_global_rank(
@@ -49,16 +49,15 @@ def with_global_rank(
     sizes = numbered.groupBy("_rank_part").agg(
         F.count(F.lit(1)).alias("_rank_n"), F.min("_rank_id").alias("_rank_first")
     )
-    n_parts = numbered.rdd.getNumPartitions()
-    if n_parts > MAX_RANK_PARTITIONS:
-        raise ValueError(f"{n_parts} partitions exceed the broadcast bound {MAX_RANK_PARTITIONS}")
     before = Window.orderBy("_rank_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_rank_part",
         "_rank_first",
         F.coalesce(F.sum("_rank_n").over(before), F.lit(0)).alias("_rank_before"),
     )
-    return numbered.join(F.broadcast(offsets), "_rank_part").select(
+    if numbered.rdd.getNumPartitions() <= BROADCAST_PARTITIONS:
+        offsets = F.broadcast(offsets)
+    return numbered.join(offsets, "_rank_part").select(
         *[c for c in df.columns],
         (F.col("_rank_before") + F.col("_rank_id") - F.col("_rank_first") + 1).alias(rank_col),
     )

@@ -417,16 +417,9 @@ def build_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the full load, then read back every silver and gold table it stored.
-
-    When the load stops at a broken rule, the tables written before it are
-    reported.
-    """
+    """Run the full load, then read back every silver and gold table it stored."""
     root = new_run_dir(spark, "verify_layers")
-    try:
-        loads.build_warehouse(spark, table_path(data_dir, "activity_extract"), root)
-    except constraints.ConstraintViolationError:
-        pass
+    loads.build_warehouse(spark, table_path(data_dir, "activity_extract"), root)
     return loads.verify_layers(spark, root)
 
 

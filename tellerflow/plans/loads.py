@@ -20,11 +20,13 @@ loaded twice.
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerflow.functions.columns import ENROLLMENT, INTERACTION, TRANSACTION, event_kind, trimmed
@@ -57,9 +59,11 @@ def _count_rows(spark: SparkSession, paths: list[tuple[dict[str, str], str]]) ->
 def land_extract(spark: SparkSession, source_path: str, root: str) -> DataFrame:
     """Land the raw extract as the bronze table, overwriting any earlier landing.
 
-    The declared schema is checked while reading, before anything is written.
+    The file is read in full before the earlier landing is touched, so a malformed
+    line leaves that as it was.
     """
-    raw = read_extract(spark, source_path)
+    ensure_checkpoint_dir(spark)
+    raw = read_extract(spark, source_path).checkpoint(eager=True)
     write_layer(raw, root, "bronze", "activity_extract", "overwrite")
     return read_layer(spark, root, "bronze", "activity_extract")
 
@@ -98,49 +102,82 @@ def build_warehouse(
 ) -> DataFrame:
     """Full load from the raw extract into an empty warehouse at ``root``.
 
-    Dimensions are written before facts and each gold write is checked first;
-    the first broken rule raises ``ConstraintViolationError`` and stops the
-    load. Returns row counts of the five gold tables.
+    Dimensions are written before facts. Rows that break a rule by themselves go
+    to a quarantine table with the rule's name: overlong text, missing or
+    out-of-calendar dates, every version of an account enrolled with different
+    values. Transactions of a quarantined account point to the Unknown member;
+    facts of a quarantined client are quarantined too. What remains is checked
+    before each gold write, and a violation stops the load. Returns stored and
+    quarantined row counts of the five gold tables.
     """
+    ensure_checkpoint_dir(spark)
     calendar = (calendar_start, calendar_end)
     raw = land_extract(spark, source_path, root)
     stage_silver(spark, raw, root)
     silver = {t: read_layer(spark, root, "silver", t) for t in staging.SILVER_TABLES}
 
+    def sound(table: str, rows: DataFrame, also: Column | None = None) -> DataFrame:
+        """Store the rows of ``table`` that break a rule in quarantine, and return the others."""
+        rule = constraints.broken_rule(table, *calendar)
+        judged = rows.withColumn("broken_rule", rule if also is None else F.coalesce(also, rule)).checkpoint(eager=True)
+        write_layer(judged.filter("broken_rule IS NOT NULL"), root, "quarantine", table)
+        return judged.filter("broken_rule IS NULL").drop("broken_rule")
+
     write_layer(dimensions.build_date_dimension(spark, *calendar), root, "gold", "dim_date", "append")
 
-    clients = dimensions.load_client_dimension(dimensions.cleanse_clients(silver["stg_client"]), None)
+    clients = dimensions.load_client_dimension(sound("dim_client", dimensions.cleanse_clients(silver["stg_client"])), None)
     write_checked("dim_client", clients, root, calendar=calendar)
     dim_client = read_layer(spark, root, "gold", "dim_client")
 
-    products = dimensions.load_product_dimension(dimensions.cleanse_products(silver["stg_product"]), None)
+    enrolled = dimensions.cleanse_products(silver["stg_product"])
+    versions = enrolled.groupBy("account_number").agg(F.count(F.lit(1)).alias("_versions"))
+    enrolled = enrolled.join(versions, "account_number")
+    repeated = F.when(F.col("_versions") > 1, F.lit("uq_account_number_unique"))
+    products = dimensions.load_product_dimension(sound("dim_product", enrolled, repeated).drop("_versions"), None)
     products = products.unionByName(dimensions.unknown_member(products, spark))
     write_checked("dim_product", products, root, calendar=calendar)
     dim_product = read_layer(spark, root, "gold", "dim_product")
 
-    resolved = facts.resolve_transactions(silver["stg_transaction"], dim_client, dim_product)
+    # quarantined clients get negative keys, by which their facts are told apart
+    refused = read_layer(spark, root, "quarantine", "dim_client").select(
+        "client_number", (-F.pmod(F.xxhash64("client_number"), F.lit(2**62)) - 1).alias("client_key")
+    )
+    known = dim_client.select("client_number", "client_key").unionByName(refused)
+    of_refused = F.when(F.col("client_key") < 0, F.lit("client_quarantined"))
+    resolved = sound("fact_transaction", facts.resolve_transactions(silver["stg_transaction"], known, dim_product), of_refused)
     write_checked(
         "fact_transaction", facts.load_transactions(resolved, None), root, dim_client, dim_product, calendar
     )
-    interactions = facts.resolve_interactions(silver["stg_interaction"], dim_client)
+    interactions = sound("fact_interaction", facts.resolve_interactions(silver["stg_interaction"], known), of_refused)
     write_checked(
         "fact_interaction", facts.load_interactions(interactions, None), root, dim_client, None, calendar
     )
-    return _count_rows(spark, [({"table_name": t}, layer_path(root, "gold", t)) for t in GOLD_TABLES])
+    stored = _count_rows(spark, [({"table_name": t}, layer_path(root, "gold", t)) for t in GOLD_TABLES])
+    refused = _count_rows(spark, [({"table_name": t}, layer_path(root, "quarantine", t)) for t in GOLD_TABLES[1:]])
+    refused = refused.withColumnRenamed("row_count", "quarantined_rows")
+    return stored.join(refused, "table_name", "left").fillna(0, "quarantined_rows")
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None when nothing is stored there; other faults are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def verify_layers(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts of every silver and gold table stored under ``root``; absent tables are skipped."""
-    paths = []
+    """Row counts of the nine silver and gold tables under ``root``; NULL for a table that was not written."""
+    parts = []
     for layer, tables in (("silver", staging.SILVER_TABLES), ("gold", GOLD_TABLES)):
         for t in tables:
-            path = layer_path(root, layer, t)
-            try:
-                spark.read.parquet(path).schema
-            except AnalysisException:
-                continue
-            paths.append(({"layer": layer, "table_name": t}, path))
-    return _count_rows(spark, paths)
+            table = stored_table(spark, layer_path(root, layer, t))
+            count = F.count(F.lit(1)) if table is not None else F.max(F.lit(None).cast("long"))
+            rows = table if table is not None else spark.range(1)
+            parts.append(rows.agg(count.alias("row_count")).select(F.lit(layer).alias("layer"), F.lit(t).alias("table_name"), "row_count"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ---------------------------------------------------------------- incremental deliveries
@@ -165,28 +202,31 @@ class Warehouse:
         return f"{self.root}/batches"
 
     def completed(self) -> DataFrame:
-        """Recorded deliveries: one row per completed batch_number."""
-        try:
-            df = self.spark.read.parquet(self.batches_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], BATCH_REPORT_SCHEMA)
-        return df.dropDuplicates(["batch_number"])
-
-    def current(self, table: str) -> DataFrame:
-        """The base table plus additions of completed deliveries."""
+        """Recorded deliveries: the latest load of each batch_number."""
+        records = stored_table(self.spark, self.batches_path)
+        if records is None:
+            return self.spark.createDataFrame([], BATCH_RECORD_SCHEMA)
+        latest = records.groupBy("batch_number").agg(F.max_by(F.struct(*records.columns), "load_id").alias("_r"))
+        return latest.select("_r.*")
+
+    def current(self, table: str, before: int | None = None) -> DataFrame:
+        """The base table plus additions of completed deliveries, or of those before one."""
         base = getattr(self, table)
-        cols = base.columns
-        try:
-            added = self.spark.read.parquet(self.additions_path(table))
-        except AnalysisException:
+        added = stored_table(self.spark, self.additions_path(table))
+        if added is None:
             return base
-        done = self.completed().select("batch_number")
-        return base.unionByName(added.join(done, "batch_number", "left_semi").select(*cols))
+        done = self.completed().select("batch_number", "load_id")
+        if before is not None:
+            done = done.filter(F.col("batch_number") < before)
+        return base.unionByName(added.join(done, ["batch_number", "load_id"], "left_semi").select(*base.columns))
 
 
-BATCH_REPORT_SCHEMA = (
+BATCH_REPORT_COLUMNS = (
+    "batch_number", "rows_read", "clients_added", "accounts_added", "transactions_added", "interactions_added"
+)
+BATCH_RECORD_SCHEMA = (
     "batch_number int, rows_read bigint, clients_added bigint, accounts_added bigint, "
-    "transactions_added bigint, interactions_added bigint"
+    "transactions_added bigint, interactions_added bigint, load_id string"
 )
 
 
@@ -203,7 +243,7 @@ def _first_batch_only(df: DataFrame, keys: list[str]) -> DataFrame:
     return joined.filter(F.col("batch_number") == F.col("_first")).select(*df.columns)
 
 
-def _increment_additions(wh: Warehouse, inc: DataFrame) -> dict[str, DataFrame]:
+def _increment_additions(wh: Warehouse, inc: DataFrame, first_delivery: int) -> dict[str, DataFrame]:
     """Additions of a run of consecutive deliveries, computed together.
 
     Equivalent to loading the deliveries one by one: a new client or account
@@ -213,10 +253,10 @@ def _increment_additions(wh: Warehouse, inc: DataFrame) -> dict[str, DataFrame]:
     warehouse already holds it.
     """
     spark = wh.spark
-    d0 = wh.current("dim_client")
-    p0 = wh.current("dim_product")
-    t0 = wh.current("fact_transaction")
-    i0 = wh.current("fact_interaction")
+    d0 = wh.current("dim_client", first_delivery)
+    p0 = wh.current("dim_product", first_delivery)
+    t0 = wh.current("fact_transaction", first_delivery)
+    i0 = wh.current("fact_interaction", first_delivery)
 
     # clients: staged and cleansed per delivery, values from the first delivery naming them
     keyed = inc.withColumn("_client", trimmed("client_number")).filter(
@@ -241,8 +281,7 @@ def _increment_additions(wh: Warehouse, inc: DataFrame) -> dict[str, DataFrame]:
     enrolled = dimensions.cleanse_products(inc.filter(event_kind() == F.lit(ENROLLMENT)), keep=["batch_number"])
     new_rows = enrolled.join(p0.select("account_number"), "account_number", "left_anti")
     new_rows = _first_batch_only(new_rows, ["account_number"])
-    first_batch = inc.agg(F.min("batch_number")).scalar()
-    unknown = dimensions.unknown_member(p0, spark).withColumn("batch_number", first_batch)
+    unknown = dimensions.unknown_member(p0, spark).withColumn("batch_number", F.lit(first_delivery))
     with_unknown = p0.select(*DIM_PRODUCT_COLUMNS).unionByName(unknown.select(*DIM_PRODUCT_COLUMNS))
     order = ["batch_number", *[F.col(c).asc_nulls_first() for c in PRODUCT_VALUE_COLUMNS]]
     product_adds = dimensions.assign_surrogate_keys(new_rows, "product_key", order, with_unknown).select(
@@ -308,41 +347,42 @@ def _increment_additions(wh: Warehouse, inc: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _write_partitions(df: DataFrame, path: str) -> None:
-    """Write rows partitioned by delivery, replacing only the deliveries present (idempotent)."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_number")
-        .parquet(path)
-    )
+def _check_new_members(adds: dict[str, DataFrame]) -> None:
+    """Raise when the deliveries bring a new client or account in more than one version."""
+    for table, key in constraints.BUSINESS_KEYS.items():
+        repeated = adds[table].groupBy(key).count().filter("count > 1").count()
+        if repeated:
+            raise constraints.ConstraintViolationError(table, [(table, f"uq_{key}_unique", repeated)])
 
 
 def load_increment(
     wh: Warehouse, increments: DataFrame, deliveries_per_step: int | None = None
 ) -> DataFrame:
-    """Apply every delivery not yet recorded as loaded, in delivery order.
-
-    Pending deliveries are processed together (or ``deliveries_per_step`` at a
-    time); after each step its deliveries are recorded, and a rerun skips
-    them. Returns one report row per recorded delivery.
+    """Apply every delivery that is not recorded as loaded in full, in delivery order.
+
+    A delivery is complete when as many rows were loaded as have arrived. If one
+    has grown since, it is loaded again with all that follow it, and the newest
+    record of a delivery says which additions count. Pending deliveries are
+    processed together, or ``deliveries_per_step`` at a time. Nothing is written
+    when a new account comes in several versions. Returns one report row per
+    recorded delivery.
     """
     spark = wh.spark
     ensure_checkpoint_dir(spark)
-    done = wh.completed().select("batch_number")
-    pending = [
-        r.batch_number
-        for r in increments.select("batch_number").distinct().join(done, "batch_number", "left_anti")
-        .orderBy("batch_number")
-        .collect()
-    ]
+    done = wh.completed().select("batch_number", "rows_read")
+    arrived = increments.groupBy("batch_number").agg(F.count(F.lit(1)).alias("_arrived"))
+    states = arrived.join(done, "batch_number", "left").orderBy("batch_number").collect()
+    first = next((i for i, r in enumerate(states) if r["_arrived"] != r["rows_read"]), len(states))
+    pending = [r["batch_number"] for r in states[first:]]
     step = deliveries_per_step or max(len(pending), 1)
     for i in range(0, len(pending), step):
         chunk = pending[i : i + step]
+        load_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         inc = increments.filter(F.col("batch_number").isin(chunk))
-        adds = {t: df.checkpoint(eager=True) for t, df in _increment_additions(wh, inc).items()}
+        adds = {t: df.checkpoint(eager=True) for t, df in _increment_additions(wh, inc, chunk[0]).items()}
+        _check_new_members(adds)
         for table, df in adds.items():
-            _write_partitions(df, wh.additions_path(table))
+            df.withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("batch_number").parquet(wh.additions_path(table))
         report = inc.groupBy("batch_number").agg(F.count(F.lit(1)).alias("rows_read"))
         for table, name in (
             ("dim_client", "clients_added"),
@@ -360,5 +400,5 @@ def load_increment(
                 for c in ("clients_added", "accounts_added", "transactions_added", "interactions_added")
             ],
         )
-        report.write.mode("append").parquet(wh.batches_path)
-    return wh.completed().orderBy("batch_number")
+        report.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(wh.batches_path)
+    return wh.completed().select(*BATCH_REPORT_COLUMNS).orderBy("batch_number")
