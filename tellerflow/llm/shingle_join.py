@@ -27,6 +27,9 @@ from tellerflow.llm.storage import stored
 from tellerflow.llm.text import LOWER_BYTE_CODES, SpanHasher, add_columns, mix, slices, text_bytes, windows_hash, word_spans
 from tellerflow.operators.components import connected_components
 
+#: Counters of how many documents have a shingle, shared by shingles with the same
+#: remainder. They only say what parts leave out, so their number affects speed alone.
+COUNTERS = 1 << 20
 #: A prefix tree holds two blocks of so many sets at most.
 BLOCK_SETS = 2000
 
@@ -58,7 +61,7 @@ def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return values[new], np.searchsorted(rows[new], np.arange(len(column) + 1))
 
 
-def part_keys(values: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def part_keys(values: np.ndarray, starts: np.ndarray, percent: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of which two sets that may link share one at least, and where each set's begin.
 
     Sets fall into levels by size, so wide that sets which may link are on the same
@@ -67,15 +70,19 @@ def part_keys(values: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np.
     empty parts, which have no key. If two sets are equal in empty parts alone, they
     both have too many of those; such sets get keys for their lowest shingles too,
     as many as make sure that similar sets share one.
+
+    Frequent shingles are left out of the parts, or a passage that many documents
+    share would group them. Sets do not differ in more shingles for that.
     """
-    sizes = np.diff(starts)
+    sizes, whole, begin = np.diff(starts), values, starts
+    values, starts = without_frequent(values, starts, counts)
     width = np.log(100 / percent) * 1.001
     own = np.floor(np.log(np.maximum(sizes, 1)) / width)
     rows, keys = [], []
     for level in (own, own + 1):
         differ = np.floor(2 * np.exp((level + 1) * width) * (100 - percent) / (100 + percent)).astype(np.int64)
         parts = differ + 4 + differ // 7
-        row = np.repeat(np.arange(len(sizes)), sizes)
+        row = np.repeat(np.arange(len(sizes)), np.diff(starts))
         part = ((values >> np.uint64(32)) * parts[row].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
         new = np.ones(len(row), bool)
         new[1:] = (row[1:] != row[:-1]) | (part[1:] != part[:-1])
@@ -85,7 +92,7 @@ def part_keys(values: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np.
         keys.append(mix(place + (np.add.reduceat(mix(values), first) if len(first) else place)))
         filled = np.bincount(row[first], minlength=len(sizes))
         for k in np.flatnonzero((sizes > 0) & (filled <= differ)):
-            lowest = values[starts[k] : starts[k + 1] - -(-sizes[k] * percent // 100) + 1]
+            lowest = whole[begin[k] : begin[k + 1] - -(-sizes[k] * percent // 100) + 1]
             rows.append(np.full(len(lowest), k))
             keys.append(mix(mix(level[k : k + 1].astype(np.uint64)) + lowest))
     rows, keys = np.concatenate(rows), np.concatenate(keys)
@@ -93,6 +100,39 @@ def part_keys(values: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np.
     return keys[order], np.searchsorted(rows[order], np.arange(len(sizes) + 1))
 
 
+def count_shingles(docs: DataFrame, words: int) -> np.ndarray:
+    """How many documents have the shingles of each counter, over all documents."""
+    block = 1 << 16
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in slices(batches):
+            values = shingle_sets(batch["text"], words)[0]
+            counts += np.bincount((values % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        parts = [part.tobytes() for part in counts.reshape(-1, block)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
+
+    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(block, np.int64)
+        for batch in batches:
+            for counts in batch["counts"]:
+                total += np.frombuffer(counts.as_py(), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["part", "counts"])
+
+    schema = "part int, counts binary"
+    parts = docs.select("text").mapInArrow(run, schema).groupBy("part").applyInArrow(add, schema).collect()
+    counts = np.zeros((COUNTERS // block, block), np.int64)
+    for part in parts:
+        counts[part["part"]] = np.frombuffer(part["counts"], np.int64)
+    return counts.ravel()
+
+
+def without_frequent(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sets without the shingles whose counter stands far above the mean."""
+    rare = counts[values % np.uint64(COUNTERS)] <= 3 * counts.mean() + 20
+    return values[rare], np.concatenate([[0], np.cumsum(rare)])[starts]
+
+
 def tree_links(values: np.ndarray, starts: np.ndarray, percent: int) -> np.ndarray:
     """Component number of each set, given sorted sets one after the other."""
     n, sizes = len(starts) - 1, np.diff(starts)
@@ -151,8 +191,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         equal = [(s[starts[1:]] - s[starts[:-1]]).view(np.int64) for s in sums]
         return [pa.array(np.diff(starts)), *map(pa.array, equal)]
 
+    counts = docs.sparkSession.sparkContext.broadcast(count_shingles(docs, words))
+
     def parts(column: pa.Array) -> list[pa.Array]:
-        keys, starts = part_keys(*shingle_sets(column, words), percent)
+        keys, starts = part_keys(*shingle_sets(column, words), percent, counts.value)
         return [pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(keys.view(np.int64)))]
 
     sets = stored(add_columns(docs.select("doc_id", "text"), "text", "n_shingles long, key1 long, key2 long", summarise).drop("text"), "shingle_sets")
