@@ -13,9 +13,8 @@ are the same even if a lost executor forces recomputation).
 
 Incremental loads keep the stored warehouse as a read-only base and write
 their additions beside it, partitioned by delivery number, plus a record of
-completed deliveries. A stopped run is resumed by running it again: pending
-deliveries are recomputed and their partitions overwritten, so nothing is
-loaded twice.
+completed deliveries. A stopped run is resumed by running it again: only the
+additions of recorded loads count, so nothing is loaded twice.
 """
 
 from __future__ import annotations
@@ -159,11 +158,11 @@ def build_warehouse(
 
 
 def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None when nothing is stored there; other faults are raised."""
+    """The table at ``path``, or None when it is missing or no row was ever written; other faults are raised."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as fault:
-        if fault.getCondition() != "PATH_NOT_FOUND":
+        if fault.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
 
