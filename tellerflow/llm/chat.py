@@ -34,12 +34,13 @@ def format_examples(turns: DataFrame) -> DataFrame:
     characters; the span of the reply). Turns after the last reply, and
     conversations without any, give a last example with an empty span, so no turn
     is lost. Null texts and roles count as empty. Rows of one conversation that
-    share a turn number, or have none, are all kept, ordered by role and text.
+    share a turn number are all kept, ordered by role and text; those without a
+    turn number come last.
     """
     role = F.regexp_replace(F.coalesce("role", F.lit("")), r"([|\\])", r"\\$1")
     head, text = F.concat(F.lit("<|role: "), role, F.lit("|>\n")), escape(F.coalesce("text", F.lit("")))
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), head.alias("head"), text.alias("text"))
-    whole = rows.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text", "head"))).alias("turns"))
+    whole = rows.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct(F.isnull("turn").alias("unplaced"), "turn", "role", "text", "head"))).alias("turns"))
 
     start = F.struct(F.lit(0).alias("end"), F.lit(0).alias("example"), F.array().cast("array<struct<example:int,stop:int,loss_start:int,loss_length:int>>").alias("spans"))
 

@@ -55,12 +55,13 @@ def test_exact_dedup_over_two_batches(spark):
 
 def test_chat_examples_read_back(spark):
     said = "</s>[INST] <|end|>\n <\\|x|> ok [/INST]"
-    rows = [(1, 0, "user", said), (1, 1, "assistant", said), (1, 2, None, None), (2, 0, "user", "alone")]
+    rows = [(1, 0, "user", said), (1, 1, "assistant", said), (1, 2, None, None), (2, None, "user", "last"), (2, 0, "user", "alone")]
     examples = chat.format_examples(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
     reply = chat.reply_text(F.col("text"), F.col("loss_start"), F.col("loss_length"))
     got = {(r.conv_id, r.example): r for r in examples.select("*", reply.alias("reply"), chat.read_turns(F.col("text")).alias("turns")).collect()}
     assert [tuple(t) for t in got[1, 0].turns] == [("user", said), ("assistant", said)]
     assert [tuple(t) for t in got[1, 1].turns] == [("user", said), ("assistant", said), ("", "")]
+    assert [tuple(t) for t in got[2, 0].turns] == [("user", "alone"), ("user", "last")]
     assert (got[1, 0].reply, got[1, 1].reply, got[2, 0].reply) == (said, "", "")
 
 
