@@ -81,11 +81,13 @@ def _in_calendar(key: Column, start: str, end: str) -> Column:
 
 
 def _unresolved(df: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    refs = parent.select(F.col(parent_column).alias(column)).distinct()
+    """Rows whose reference has no parent, counted per key first so that busy keys meet the parents as one row."""
     return (
         df.filter(F.col(column).isNotNull())
-        .join(refs, column, "left_anti")
-        .agg(F.count(F.lit(1)).cast("long").alias("violations"))
+        .groupBy(column)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .join(parent.select(F.col(parent_column).alias(column)), column, "left_anti")
+        .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations"))
     )
 
 
@@ -145,6 +147,28 @@ def broken_rule(table: str, calendar_start: str = CALENDAR_START, calendar_end:
     return F.coalesce(*[F.when(broken, F.lit(name)) for name, broken in rules])
 
 
+def calendar_coverage(
+    transactions: DataFrame,
+    interactions: DataFrame,
+    calendar_start: str = CALENDAR_START,
+    calendar_end: str = CALENDAR_END,
+) -> DataFrame:
+    """Facts that a full load would reject for their date, per table and month.
+
+    Takes typed transactions and interactions. Missing and invalid dates form one
+    row per table, with a NULL month and no dates.
+    """
+    known = F.col("client_number").isNotNull()
+    dated = [
+        transactions.filter(known).select(F.lit("fact_transaction").alias("table_name"), "date_key"),
+        interactions.filter(known).distinct().select(F.lit("fact_interaction").alias("table_name"), "date_key"),
+    ]
+    rejected = dated[0].unionByName(dated[1]).filter(~_in_calendar(F.col("date_key"), calendar_start, calendar_end))
+    return rejected.groupBy("table_name", F.trunc(key_to_date("date_key"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("rejected_rows"), F.count_distinct("date_key").alias("rejected_dates")
+    )
+
+
 def check_constraints(
     dim_client: DataFrame,
     dim_product: DataFrame,

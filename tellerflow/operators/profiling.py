@@ -317,14 +317,13 @@ def _versions(c: str) -> Column:
 def profile_attribute_conflicts(raw: DataFrame) -> DataFrame:
     """Clients whose rows carry more than one version of an attribute.
 
-    Distinct (client, attribute, version) triples are found by one grouping
-    after an unpivot, so hot clients are pre-aggregated map-side and no
-    per-client set is ever held in memory.
+    Rows are reduced to distinct client details before an unpivot makes nine of
+    each, and no per-client set is ever held in memory.
     """
     keyed = raw.select(
         clean("client_number").alias("client_number"),
         *[_versions(c).alias(c) for c in CLIENT_ATTRIBUTES],
-    ).filter(F.col("client_number").isNotNull())
+    ).filter(F.col("client_number").isNotNull()).distinct()
     long = keyed.unpivot("client_number", list(CLIENT_ATTRIBUTES), "attribute", "version").filter(
         F.col("version").isNotNull()
     )

@@ -30,6 +30,7 @@ from tellerflow.functions.columns import (
     percent_half_up,
     ratio_half_up,
 )
+from tellerflow.operators.joins import join_counted
 from tellerflow.operators.ranking import tile_of, with_global_rank
 
 UNKNOWN_ACCOUNT = "UNKNOWN"
@@ -420,18 +421,17 @@ def monthly_retention(fact_transaction: DataFrame) -> DataFrame:
 def transaction_spikes(fact_transaction: DataFrame, dim_product: DataFrame, factor: int = 3) -> DataFrame:
     """Transactions at least ``factor`` times their account's mean absolute amount.
 
-    The account mean comes from an aggregate joined back on the account key
-    rather than a window partitioned by account, so a hot account never lands
-    whole in one task.
+    The account mean comes from an aggregate joined back on the account key, in a
+    way that never puts all rows of a busy account into one task.
     """
     facts = fact_transaction.filter(F.col("amount").isNotNull()).select("product_key", "date_key", "amount")
     stats = (
         facts.groupBy("product_key")
         .agg(F.count(F.lit(1)).alias("_n"), F.sum(F.abs("amount")).alias("_abs_sum"))
-        .join(real_accounts(dim_product).select("product_key", "account_number"), "product_key")
+        .join(real_accounts(dim_product).select("product_key", "account_number"), "product_key", "left")
     )
-    flagged = facts.join(stats, "product_key").filter(
-        F.abs("amount") * F.col("_n") >= F.lit(factor) * F.col("_abs_sum")
+    flagged = join_counted(facts, stats, "product_key", "_n").filter(
+        F.col("account_number").isNotNull() & (F.abs("amount") * F.col("_n") >= F.lit(factor) * F.col("_abs_sum"))
     )
     return flagged.select(
         "account_number",
@@ -582,7 +582,7 @@ def seasonal_index(fact_transaction: DataFrame) -> DataFrame:
     monthly = (
         fact_transaction.filter(F.col("transaction_type").isNotNull())
         .groupBy("transaction_type", key_year(k).alias("year_number"), key_month(k).alias("month_number"))
-        .agg(F.abs(F.sum("amount")).cast("double").alias("month_value"))
+        .agg(F.coalesce(F.abs(F.sum("amount")).cast("double"), F.lit(0.0)).alias("month_value"))
     )
     overall = monthly.groupBy("transaction_type").agg(F.avg("month_value").alias("_overall"))
     by_month = monthly.groupBy("transaction_type", "month_number").agg(

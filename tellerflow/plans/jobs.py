@@ -391,6 +391,15 @@ def check_constraints_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def calendar_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts of the extract dated outside the calendar, per table and month."""
+    extract = _extract(spark, data_dir)
+    return constraints.calendar_coverage(
+        facts.typed_transactions(staging.stage_transactions(extract)),
+        facts.typed_interactions(staging.stage_interactions(extract)),
+    )
+
+
 def upsert_client_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 1 refresh of the client dimension, written as a new version beside the old one."""
     cleansed = dimensions.cleanse_clients(staging.stage_clients(_extract(spark, data_dir)))

@@ -1,7 +1,7 @@
 -- Mean absolute monthly total per calendar month over the type's mean monthly total.
 WITH monthly AS (
     SELECT transaction_type, date_key // 10000 AS y, CAST((date_key // 100) % 100 AS INTEGER) AS month_number,
-           CAST(abs(sum(amount)) AS DOUBLE) AS v
+           coalesce(CAST(abs(sum(amount)) AS DOUBLE), 0) AS v
     FROM fact_transaction
     WHERE transaction_type IS NOT NULL
     GROUP BY 1, 2, 3
