@@ -24,14 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tellerflow.llm.storage import stored
-from tellerflow.llm.text import LOWER_BYTE_CODES, SpanHasher, add_columns, mix, slices, text_bytes, windows_hash, word_spans
+from tellerflow.llm.text import LOWER_BYTE_CODES, SpanHasher, add_columns, gather_runs, mix, slices, text_bytes, windows_hash, word_spans
 from tellerflow.operators.components import connected_components
+from tellerflow.operators.joins import join_counted
 
 #: Counters of how many documents have a shingle, shared by shingles with the same
 #: remainder. They only say what parts leave out, so their number affects speed alone.
 COUNTERS = 1 << 20
-#: A prefix tree holds two blocks of so many sets at most.
-BLOCK_SETS = 2000
+#: Larger groups are cut into blocks of about so many sets; a prefix tree holds two of them.
+BLOCK_SETS = 1000
 
 
 def shingles(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,47 +134,89 @@ def without_frequent(values: np.ndarray, starts: np.ndarray, counts: np.ndarray)
     return values[rare], np.concatenate([[0], np.cumsum(rare)])[starts]
 
 
+class PrefixTree:
+    """Sorted sets in a tree that stores common beginnings once.
+
+    A node stands for the run of shingles between two branchings. Below the inner
+    nodes, every set has a leaf of its own.
+    """
+
+    def __init__(self, values: np.ndarray, starts: np.ndarray):
+        self.values, self.starts, self.sizes = values, starts, np.diff(starts)
+        sets = [values[a:b] for a, b in zip(starts, starts[1:])]
+        depth, parent, owner, leaf = [0], [-1], [0], [False]
+
+        def add(deep: int, above: int, of: int, is_leaf: bool) -> int:
+            for column, value in zip((depth, parent, owner, leaf), (deep, above, of, is_leaf)):
+                column.append(value)
+            return len(depth) - 1
+
+        path, before = [0], np.zeros(0, values.dtype)
+        for k in sorted(range(len(sets)), key=lambda k: sets[k].astype(">i4").tobytes()):
+            m = min(len(before), len(sets[k]))
+            differ = before[:m] != sets[k][:m]
+            common, below = int(differ.argmax()) if differ.any() else m, None
+            while depth[path[-1]] > common:
+                below = path.pop()
+            if depth[path[-1]] < common:  # a new branching within the run of the node below
+                path.append(add(common, path[-1], k, False))
+                parent[below] = path[-1]
+            leaf_node = add(len(sets[k]), path[-1], k, True)
+            if len(sets[k]) > common:
+                path.append(leaf_node)
+            before = sets[k]
+        self.depth, self.owner, self.leaf = np.array(depth), np.array(owner), np.array(leaf)
+        above = np.array(parent)
+        # a set that others continue gets children too, so leaves may have some
+        self.children = np.argsort(above, kind="stable")
+        self.first = np.searchsorted(above[self.children], np.arange(len(depth) + 1))
+        self.length = self.depth - np.where(above < 0, 0, self.depth[above])
+        self.end = starts[self.owner] + self.depth
+
+    def similar(self, query: int, member: np.ndarray, percent: int) -> np.ndarray:
+        """Sets that are similar to one of them; `member` marks the query's shingles.
+
+        All branches advance together. A subtree is left once the query's remaining
+        shingles cannot lift the overlap so far to the threshold.
+        """
+        own = self.values[self.starts[query] : self.starts[query + 1]]
+        at, overlap, found = np.zeros(1, np.int64), np.zeros(1, np.int64), []
+        while len(at):
+            many = self.first[at + 1] - self.first[at]
+            at, overlap = self.children[gather_runs(self.first[at], many)], np.repeat(overlap, many)
+            length = self.length[at]
+            ends = np.cumsum(length)
+            passed = np.concatenate([[0], np.cumsum(member[self.values[gather_runs(self.end[at] - length, length)]])])
+            overlap = overlap + passed[ends] - passed[ends - length]
+            union = len(own) + self.depth[at] - overlap
+            found.append(self.owner[at[self.leaf[at] & (100 * overlap >= percent * union)]])
+            rest = len(own) - np.searchsorted(own, self.values[self.end[at] - 1], side="right")
+            open_ = 100 * (overlap + rest) >= percent * union
+            at, overlap = at[open_], overlap[open_]
+        return np.concatenate(found)
+
+
 def tree_links(values: np.ndarray, starts: np.ndarray, percent: int) -> np.ndarray:
-    """Component number of each set, given sorted sets one after the other."""
-    n, sizes = len(starts) - 1, np.diff(starts)
+    """Component number of each set, given sorted sets that are not empty, one after the other."""
+    n = len(starts) - 1
+    if not n:
+        return np.zeros(0, np.int64)
     names, dense = np.unique(values, return_inverse=True)
-    sets = [dense[a:b] for a, b in zip(starts, starts[1:])]
-    order = sorted(range(n), key=lambda k: sets[k].astype(">i4").tobytes())
-    shared = [0]  # how long a path each set has in common with the one before
-    for a, b in zip(order, order[1:]):
-        m = min(sizes[a], sizes[b])
-        differ = sets[a][:m] != sets[b][:m]
-        shared.append(int(differ.argmax()) if differ.any() else int(m))
-    depths = np.arange(1, sizes.max(initial=0) + 1)
-    component, asked = np.arange(n), np.zeros(n, bool)
+    tree = PrefixTree(dense, starts)
+    # a set whose shingles many others have is likely to link most of them at once
+    central = np.add.reduceat(np.bincount(dense)[dense], starts[:-1]) / tree.sizes
+    component, asked, member = np.arange(n), np.zeros(n, bool), np.zeros(len(names), bool)
     while True:
-        largest = np.bincount(component).argmax()
-        left = np.flatnonzero(~asked & (component != largest))
+        left = np.flatnonzero(~asked & (component != np.bincount(component).argmax()))
         if not len(left):
             return component
-        query = left[0]
+        query = left[central[left].argmax()]
         asked[query] = True
-        member = np.zeros(len(names), bool)
-        member[sets[query]] = True
-        passed = np.cumsum(member)  # shingles of the query up to each one in the order
-        overlap, closed, linked = np.zeros(len(depths) + 1, np.int64), None, [query]
-        alike = (100 * np.minimum(sizes, sizes[query]) >= percent * np.maximum(sizes, sizes[query])).tolist()
-        common = 0  # how much of the last path that was followed still holds
-        for k, same in zip(order, shared):
-            common = min(common, same)
-            if not alike[k] or (closed is not None and common >= closed):
-                continue  # of another size, or still in the subtree that was left
-            rest = sets[k][common:]
-            overlap[common + 1 : sizes[k] + 1] = overlap[common] + np.cumsum(member[rest])
-            here = overlap[common + 1 : sizes[k] + 1]
-            most = here + sizes[query] - passed[rest]
-            hopeless = 100 * most < percent * (sizes[query] + depths[common : sizes[k]] - here)
-            closed = common + 1 + int(hopeless.argmax()) if hopeless.any() else None
-            both = overlap[sizes[k]]
-            if closed is None and 100 * both >= percent * (sizes[query] + sizes[k] - both):
-                linked.append(k)
-            common = len(depths)
-        component[np.isin(component, component[linked])] = component[linked].min()
+        own = dense[starts[query] : starts[query + 1]]
+        member[own] = True
+        linked = component[tree.similar(query, member, percent)]
+        member[own] = False
+        component[np.isin(component, linked)] = linked.min()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -202,7 +245,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     leaders = stored(usable.groupBy("key1", "key2").agg(F.min("doc_id").alias("leader"), F.first("n_shingles").alias("n_shingles"), F.count("*").alias("n")), "distinct_sets")
     keyed = add_columns(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), "text", "part_keys array<long>", parts)
     same = Window.partitionBy("key").orderBy("doc_id")
-    near = keyed.select(F.explode("part_keys").alias("key"), "doc_id").select("doc_id", F.lag("doc_id").over(same).alias("other"))
+    near = keyed.select(F.explode("part_keys").alias("key"), "doc_id").select("doc_id", F.first("doc_id").over(same).alias("other"))
     candidates = connected_components(near.where("other != doc_id").distinct())
     groups = candidates.join(leaders.select(F.col("leader").alias("node"), "n_shingles"), "node")
     links = _verified(docs, stored(groups, "shingle_groups"), words, percent)
@@ -220,16 +263,16 @@ def _copies(sets: DataFrame, leaders: DataFrame) -> DataFrame:
 def _verified(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
     """Links that connect what is similar within each group of candidates.
 
-    A group of more than BLOCK_SETS sets is cut into blocks by size, and every two
-    blocks that sizes allow to link meet in a tree of their own.
+    A group of more than BLOCK_SETS sets is cut into blocks by hash, and every two
+    blocks meet in a tree of their own. Group sizes come by a join that spreads the
+    rows of large groups, and no task has to hold more than two blocks.
     """
-    by_size = Window.partitionBy("component").orderBy("n_shingles", "node")
-    blocks = groups.withColumn("block", F.floor((F.row_number().over(by_size) - 1) / BLOCK_SETS).cast("int"))
-    spans = blocks.groupBy("component", "block").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
-    other = spans.select("component", F.col("block").alias("b2"), F.col("low").alias("low2"))
-    pairs = spans.join(other, "component").where(f"b2 >= block AND 100 * high >= {percent} * low2")
-    meets = pairs.select("component", F.explode(F.array_distinct(F.array("block", "b2"))).alias("own"), F.concat_ws("-", "component", "block", "b2").alias("tree"))
-    placed = blocks.join(meets, (blocks["component"] == meets["component"]) & (blocks["block"] == meets["own"])).groupBy("node").agg(F.collect_list("tree").alias("trees"))
+    sizes = stored(groups.groupBy("component").agg(F.count("*").alias("n")), "shingle_group_sizes")
+    blocks = F.ceil(F.col("n") / BLOCK_SETS)
+    cut = join_counted(groups, sizes, "component", "n").select("node", "component", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).alias("block"))
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != F.col("block")) | (F.col("blocks") == 1))
+    trees = F.transform(others, lambda other: F.concat_ws("-", "component", F.least("block", other), F.greatest("block", other)))
+    placed = cut.select("node", trees.alias("trees"))
 
     def sets(column: pa.Array) -> list[pa.Array]:
         values, starts = shingle_sets(column, words)
