@@ -272,7 +272,8 @@ def _verified(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> D
     cut = join_counted(groups, sizes, "component", "n").select("node", "component", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).alias("block"))
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != F.col("block")) | (F.col("blocks") == 1))
     trees = F.transform(others, lambda other: F.concat_ws("-", "component", F.least("block", other), F.greatest("block", other)))
-    placed = cut.select("node", trees.alias("trees"))
+    # stored, so that the planner knows its size: texts stay in place while it is small
+    placed = stored(cut.select("node", trees.alias("trees")), "shingle_trees")
 
     def sets(column: pa.Array) -> list[pa.Array]:
         values, starts = shingle_sets(column, words)
