@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+
 from tellerflow.llm import shingle_join
 
 
@@ -57,5 +59,20 @@ def test_large_groups_are_cut_into_blocks(spark, monkeypatch):
     assert {tuple(r) for r in shingle_join.near_duplicates(docs, 4, 85).collect()} == brute_force(rows, 4, 85)
 
 
+def test_prefix_tree_matches_comparison_of_all_sets():
+    pick = random.Random(1)
+    for _ in range(100):
+        originals = [pick.sample(range(60), pick.randint(1, 30)) for _ in range(4)]
+        sets = []
+        for _ in range(pick.randint(1, 40)):  # copies with some members gone and one more at times
+            original = pick.choice(originals)
+            sets.append(sorted({*[x for x in original if pick.random() > 0.08], *pick.choices(range(60), k=pick.choice([0, 1]))} or set(original)))
+        starts = np.cumsum([0] + [len(s) for s in sets])
+        got = shingle_join.tree_links(np.array(sum(sets, []), np.uint64), starts, 80).tolist()
+        texts = [(k, " ".join(f"w{x}" for x in s)) for k, s in enumerate(sets)]
+        expected = [component for _, _, component in sorted(brute_force(texts, 1, 80))]
+        assert [got.index(c) for c in got] == expected
+
+
 def test_empty_table(spark):
     assert shingle_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
