@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerflow.llm import exact_dedup, fertility, packing, pieces, sharding, shingle_join, suffix_dedup, toxicity, url_filter
@@ -55,13 +55,18 @@ URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "bl
 UNWANTED_HOSTS = r"(^|[.-])(casino|bets?|pills|adult|porn|spam|ads)([.-]|$)"
 
 
-def url_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Host, path, fitting rule and verdict for every page.
+def url_labels() -> Column:
+    """Block for hosts with unwanted words, and allow for four fifths of the others, chosen by hash.
 
-    The trees learn from hosts with unwanted words, and from addresses that a rule allows.
+    The rules have no part in it, so that no top domain counts as good or bad
+    because a rule names it.
     """
-    labels = F.when(F.col("host").rlike(UNWANTED_HOSTS), "block").when(F.col("ruled") == "allow", "allow")
-    return url_filter.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES, labels).drop("url")
+    return F.when(F.col("host").rlike(UNWANTED_HOSTS), "block").when(F.crc32("host") % 5 != 0, "allow")
+
+
+def url_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, fitting rule and verdict for every page. The trees learn from `url_labels`."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES, url_labels()).drop("url")
 
 
 def new_text_index(spark: SparkSession) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 #: The trees learn from about so many labelled URLs at most, chosen by hash.
 TRAINING_ROWS = 100_000
-LEXICAL = ["length", "host_length", "depth", "labels", "digit_ratio", "symbol_ratio", "parameters", "has_fragment", "entropy", "longest_segment"]
+LEXICAL = ["length", "host_length", "host_hyphens", "depth", "labels", "digit_ratio", "symbol_ratio", "parameters", "has_fragment", "entropy", "longest_segment"]
 SUFFIX_STATISTICS = ["suffix_share", "site_share"]
 
 
@@ -54,6 +54,7 @@ def lexical_features(urls: DataFrame, url: str = "url") -> DataFrame:
     values = {
         "length": F.length(text),
         "host_length": F.length("host"),
+        "host_hyphens": F.regexp_count("host", F.lit("-")),
         "depth": F.size(F.filter(F.split("path", "/"), lambda part: part != "")),
         "labels": F.size(F.split("host", r"\.")),
         "digit_ratio": F.regexp_count(text, F.lit("[0-9]")) / size,
@@ -69,13 +70,15 @@ def lexical_features(urls: DataFrame, url: str = "url") -> DataFrame:
 def suffix_statistics(urls: DataFrame) -> DataFrame:
     """Add the share of blocked URLs among the labelled ones of the same top domain, and of the same site.
 
-    Shares lean towards the overall share where few URLs are labelled.
+    Shares lean towards the overall share where few URLs are labelled. URLs that a
+    rule fits do not count: a rule for a whole domain says nothing about the others.
     """
+    known = F.when(F.col("rule").isNull(), F.col("known"))
     keyed = urls.withColumn("suffix_key", F.substring_index("host", ".", -1)).withColumn("site_key", F.substring_index("host", ".", -2))
-    blocked = F.avg((F.col("known") == "block").cast("double"))
+    blocked = F.avg((known == "block").cast("double"))
     overall = keyed.agg(F.coalesce(blocked, F.lit(0.5))).first()[0]
     for kind in ("suffix", "site"):
-        labelled = F.count("known")
+        labelled = F.count(known)
         share = (F.coalesce(blocked, F.lit(0.0)) * labelled + 10 * overall) / (labelled + 10)
         keyed = keyed.join(keyed.groupBy(f"{kind}_key").agg(share.alias(f"{kind}_share")), f"{kind}_key")
     return keyed.drop("suffix_key", "site_key")

@@ -1,12 +1,13 @@
 """Small tests of the corpus operators; all texts and turns are made up for the test."""
 
 import os
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tellerflow.llm import chat, exact_dedup, fertility, packing, pieces, sharding, url_filter
+from tellerflow.llm import chat, exact_dedup, fertility, jobs, packing, pieces, sharding, url_filter
 from tellerflow.sources.storage import new_run_dir
 
 ODD_TEXTS = [None, "", " ", "  two  spaces\n\n\tand tab ", "Zwölf Boxkämpfer", "漢字 🦊 ñ", "<s> </s> <0x41>", "a" * 5000, "same", "same"]
@@ -80,3 +81,18 @@ def test_url_rules(spark):
     got = url_filter.apply_rules(url_filter.split_url(spark.createDataFrame([(u,) for u in urls], "url string")), rules).collect()
     assert [r.rule for r in got] == ["example.net/en/", "net/", None, None, None, None]
     assert (got[0].host, got[0].path, got[4].host) == ("www.example.net", "/en/1", "")
+
+
+def test_ordinary_pages_pass_on_every_top_domain(spark, scratch):
+    pick = random.Random(5)
+    # hosts made up for the test
+    hosts = ["".join(pick.choices("aehinorst", k=pick.randrange(5, 10))) + f".example.{top}" for top in ("com", "org", "info") for _ in range(60)]
+    hosts += ["casino-win.example.com", "free-bets.example.com", "cheap-pills.example.com"] * 3
+    urls = [f"https://{host}/{pick.choice(['en', 'fr', 'de'])}/{pick.randrange(10000)}" for host in hosts for _ in range(8)]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
+    judged = jobs.url_filter_job(spark, scratch).where("rule IS NULL")
+    unwanted, held_out = F.col("host").rlike(jobs.UNWANTED_HOSTS), F.crc32("host") % 5 == 0
+    blocked = F.avg((F.col("verdict") == "block").cast("double")).alias("blocked")
+    shares = judged.where(unwanted | held_out).groupBy(F.substring_index("host", ".", -1).alias("top"), unwanted.alias("unwanted")).agg(blocked).collect()
+    assert len(shares) == 4
+    assert all(r.blocked > 0.9 if r.unwanted else r.blocked < 0.05 for r in shares), shares
