@@ -160,7 +160,7 @@ def _common_prefix(text: np.ndarray, a: np.ndarray, b: np.ndarray, length: int)
 
 def _array_repeats(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """Strings of the stretches that occur in an earlier one, as places in their texts."""
-    rows = rows.sort_values(["doc_id", "row", "place"], ignore_index=True)
+    rows = rows.drop_duplicates(["row", "place"]).sort_values(["doc_id", "row", "place"], ignore_index=True)
     number = rows["place"].to_numpy() & 255
     sizes = number + length  # each stretch ends with a zero byte
     begin = np.cumsum(sizes) - sizes
@@ -208,7 +208,13 @@ def repeated_places(docs: DataFrame, length: int) -> DataFrame:
     wanted = open_.join(many, "anchor", "left").groupBy("row").agg(F.collect_set(F.struct("anchor", "place", F.coalesce("many", F.lit(False)).alias("many"))).alias("wanted"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in slices(batches):
+            # repeated rows are one document; copies that other tasks hold are dropped with the arrays
+            new = [row not in seen and not seen.add(row) for row in batch["row"].to_pylist()]
+            batch = batch.filter(pa.array(new))
+            if not batch.num_rows:
+                continue
             data, offsets = text_bytes(batch["text"])
             wanted, text = batch["wanted"].flatten(), np.repeat(np.arange(batch.num_rows), np.diff(batch["wanted"].offsets.to_numpy()))
             anchor, place, many = (wanted.field(k).to_numpy(zero_copy_only=False) for k in range(3))
@@ -268,7 +274,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     row = F.xxhash64("doc_id", "text")
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), row.alias("row"), "text")
-    places = repeated_places(keyed, length).groupBy("row").agg(F.collect_list("place").alias("__places"))
+    places = repeated_places(keyed, length).groupBy("row").agg(F.collect_set("place").alias("__places"))
     kept = docs.drop("removed", "kept")
     joined = kept.withColumn("__row", row).join(places.withColumnRenamed("row", "__row"), "__row", "left").drop("__row")
     packed = joined.withColumn("__both", F.struct("text", "__places")).drop("__places")

@@ -42,6 +42,17 @@ def test_matches_plain_search(spark, monkeypatch, most):
     assert got == plain_search(rows, 100)
 
 
+@pytest.mark.parametrize("most", [4000, 3])
+def test_repeated_rows_are_one_document(spark, monkeypatch, most):
+    monkeypatch.setattr(suffix_dedup, "ARRAY_STRETCHES", most)
+    rows = [(doc_id or None, text) for doc_id, text in made_up_rows()]
+    docs = spark.createDataFrame(rows + rows[::2] + rows[::4], "doc_id long, text string").repartition(5)
+    got = suffix_dedup.remove_repeats(docs).collect()
+    want = plain_search([(doc_id or 0, text) for doc_id, text in rows], 100)
+    assert len(got) == len(rows) + len(rows[::2]) + len(rows[::4])
+    assert all((bytes(r.kept), len(r.removed)) == want[r.doc_id or 0] for r in got)
+
+
 def test_suffix_order():
     text = np.array([*b"mississippi banana ababab", *[0] * 30], np.uint8)
     wanted = text > 0
