@@ -39,8 +39,15 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token pieces with their places in sequences of 2048 tokens."""
-    return packing.pack(stored(packing.token_pieces(docs, jobs.vocabulary("byte_bpe_50k.tiktoken")).drop("ids"), "token_pieces"))
+    """Sequences of up to 2048 token ids, each with the pieces of documents that it holds.
+
+    Only lengths are packed. The ids follow by a number of each piece's own, since
+    documents may lack a doc_id or share one.
+    """
+    cut = packing.token_pieces(docs, jobs.vocabulary("byte_bpe_50k.tiktoken"))
+    pieces = stored(cut.withColumn("number", F.monotonically_increasing_id()), "token_pieces")
+    placed = packing.pack(pieces.select("number", "length")).drop("length")
+    return packing.join_sequences(pieces.join(placed, "number"))
 
 
 STAGES = [

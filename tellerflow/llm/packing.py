@@ -171,6 +171,8 @@ def pack(pieces: DataFrame, size: int = 2048, group_pieces: int = GROUP_PIECES)
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:
-    """The token ids of each sequence, from packed pieces that still carry their ids."""
-    parts = F.transform(F.array_sort(F.collect_list(F.struct("offset", "ids"))), lambda p: F.hex(p["ids"]))
-    return packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), F.unhex(F.array_join(parts, "")).alias("ids"))
+    """Each sequence's length, token ids and pieces in their order, from packed pieces with their ids."""
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "piece", "start", "length", "ids")))
+    gathered = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts"))
+    ids = F.unhex(F.array_join(F.transform("parts", lambda p: F.hex(p["ids"])), ""))
+    return gathered.select("sequence_id", "length", ids.alias("ids"), F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces"))

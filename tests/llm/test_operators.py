@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tellerflow.llm import chat, exact_dedup, fertility, jobs, packing, pieces, sharding, url_filter
 from tellerflow.sources.storage import new_run_dir
 
@@ -96,3 +97,18 @@ def test_ordinary_pages_pass_on_every_top_domain(spark, scratch):
     shares = judged.where(unwanted | held_out).groupBy(F.substring_index("host", ".", -1).alias("top"), unwanted.alias("unwanted")).agg(blocked).collect()
     assert len(shares) == 4
     assert all(r.blocked > 0.9 if r.unwanted else r.blocked < 0.05 for r in shares), shares
+
+
+def test_training_sequences_hold_every_text(spark):
+    texts = [(1, "many words here " * 2000), (2, "short"), (2, "same id"), (None, "no id"), (3, "")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = {}
+    for row in corpus_pipeline.training_sequences(spark, docs, "").collect():
+        ids = np.frombuffer(row.ids, "<u4").tolist()
+        assert len(ids) == row.length == sum(p.length for p in row.pieces) <= 2048
+        for p in row.pieces:
+            found.setdefault((p.doc_id, p.start), []).append(ids[p.offset : p.offset + p.length])
+    long_text = [i for key in sorted(k for k in found if k[0] == 1) for i in found[key][0]]
+    got = [long_text] + [ids for (doc_id, _), parts in found.items() if doc_id != 1 for ids in parts]
+    encode = packing.load_tokens(jobs.vocabulary("byte_bpe_50k.tiktoken")).tokenizer.encode_ordinary
+    assert sorted(got) == sorted(encode(text) + [0] for _, text in texts)
