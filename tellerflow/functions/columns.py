@@ -21,8 +21,9 @@ INTERACTION = "CRM Interaction"
 TRANSACTION = "Transaction"
 EVENT_TYPES = (ENROLLMENT, INTERACTION, TRANSACTION)
 
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_MONEY_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+# \z is the very end of the text; $ would also match before a final line break.
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_MONEY_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def col_of(c: Column | str) -> Column:

@@ -99,6 +99,29 @@ def build_date_dimension(
 # ---------------------------------------------------------------- cleansing
 
 
+def cleansed_client_values() -> dict[str, Column]:
+    """How each client column of the warehouse is derived from raw text."""
+    gender = F.upper(clean("gender"))
+    return {
+        "client_number": clean("client_number"),
+        "first_name": clean("first_name"),
+        "last_name": clean("last_name"),
+        "email": F.lower(clean("email")),
+        "mobile_number": F.replace(clean("mobile_number"), F.lit(" "), F.lit("")),
+        "date_of_birth": valid_date("date_of_birth"),
+        "gender": F.when(gender.isin("M", "F", "U"), gender).otherwise(F.lit("U")),
+        "province": clean("province"),
+        "city": clean("city"),
+        "signup_date_key": date_key(valid_date("signup_date")),
+    }
+
+
+def cleansed_product_values() -> dict[str, Column]:
+    """How each account column of the warehouse is derived from raw text."""
+    texts = {c: clean(c) for c in ("account_number", "product_type", "account_status")}
+    return texts | {c: valid_money(c) for c in ("credit_limit", "loan_amount", "account_balance")}
+
+
 def cleanse_clients(stg_client: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed, standardised clients from staged ones; ``keep`` passes extra columns through.
 
@@ -107,34 +130,13 @@ def cleanse_clients(stg_client: DataFrame, keep: Sequence[str] = ()) -> DataFram
     U); signup date as a yyyyMMdd key. Exact duplicates collapse and rows
     without a client number are dropped.
     """
-    gender = F.upper(clean("gender"))
-    out = stg_client.select(
-        *keep,
-        clean("client_number").alias("client_number"),
-        clean("first_name").alias("first_name"),
-        clean("last_name").alias("last_name"),
-        F.lower(clean("email")).alias("email"),
-        F.replace(clean("mobile_number"), F.lit(" "), F.lit("")).alias("mobile_number"),
-        valid_date("date_of_birth").alias("date_of_birth"),
-        F.when(gender.isin("M", "F", "U"), gender).otherwise(F.lit("U")).alias("gender"),
-        clean("province").alias("province"),
-        clean("city").alias("city"),
-        date_key(valid_date("signup_date")).alias("signup_date_key"),
-    )
+    out = stg_client.select(*keep, *[value.alias(name) for name, value in cleansed_client_values().items()])
     return out.filter(F.col("client_number").isNotNull()).distinct()
 
 
 def cleanse_products(stg_product: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed product rows from staged enrollments; the owner is dropped, exact duplicates collapse."""
-    out = stg_product.select(
-        *keep,
-        clean("account_number").alias("account_number"),
-        clean("product_type").alias("product_type"),
-        clean("account_status").alias("account_status"),
-        valid_money("credit_limit").alias("credit_limit"),
-        valid_money("loan_amount").alias("loan_amount"),
-        valid_money("account_balance").alias("account_balance"),
-    )
+    out = stg_product.select(*keep, *[value.alias(name) for name, value in cleansed_product_values().items()])
     return out.filter(F.col("account_number").isNotNull()).distinct()
 
 

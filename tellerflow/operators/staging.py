@@ -6,6 +6,8 @@ raw text; typing and cleansing happen on the way to gold.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +37,8 @@ STG_INTERACTION_COLUMNS = ("client_number", "event_date", "channel", "interactio
 SILVER_TABLES = ("stg_client", "stg_product", "stg_transaction", "stg_interaction")
 
 
-def stage_clients(raw: DataFrame) -> DataFrame:
-    """One row per trimmed client number; each attribute independently the greatest raw value.
+def stage_clients(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per trimmed client number (and ``by``); each attribute independently the greatest raw value.
 
     Strings compare by code point; NULLs are skipped. The result may mix values
     from different rows, as the warehouse has always done. The grouping
@@ -46,7 +48,7 @@ def stage_clients(raw: DataFrame) -> DataFrame:
     keyed = raw.withColumn("_client", trimmed("client_number")).filter(
         F.col("_client").isNotNull() & (F.col("_client") != F.lit(""))
     )
-    return keyed.groupBy(F.col("_client").alias("client_number")).agg(
+    return keyed.groupBy(*by, F.col("_client").alias("client_number")).agg(
         *[F.max(c).alias(c) for c in CLIENT_ATTRIBUTES]
     )
 

@@ -358,31 +358,40 @@ def top_customers(
     )
 
 
+def value_tier(rank: str, total: Column, tiers: int = 4) -> Column:
+    """Label of the equal-count tier that holds position ``rank`` of ``total`` clients."""
+    tile = tile_of(rank, total, tiers)
+    if tiers != len(VALUE_TIERS):
+        return F.concat(F.lit("Tier "), tile.cast("string"))
+    return F.element_at(F.array(*[F.lit(x) for x in VALUE_TIERS]), tile)
+
+
 def value_tiers(dim_client: DataFrame, fact_transaction: DataFrame, tiers: int = 4) -> DataFrame:
     """Equal-count tiers of all clients by value, ties broken by client_key (NTILE semantics)."""
     ranked = with_global_rank(client_values(dim_client, fact_transaction), ["value", "client_key"], "_rank")
-    total = ranked.agg(F.count(F.lit(1))).scalar()
-    labels = F.array(*[F.lit(x) for x in VALUE_TIERS[:tiers]]) if tiers == len(VALUE_TIERS) else None
-    tile = tile_of("_rank", total, tiers)
-    label = F.element_at(labels, tile) if labels is not None else F.concat(F.lit("Tier "), tile.cast("string"))
+    label = value_tier("_rank", ranked.agg(F.count(F.lit(1))).scalar(), tiers)
     out = ranked.groupBy(label.alias("value_tier")).agg(
         F.count(F.lit(1)).alias("customer_count"), F.sum("value").cast(MONEY_SUM).alias("total_transaction_value")
     )
     return out.orderBy("value_tier")
 
 
-def lifecycle_segments(
-    dim_client: DataFrame, fact_transaction: DataFrame, recent: int = 90, at_risk: int = 180
-) -> DataFrame:
-    a = as_of_column(fact_transaction)
-    recent_key = date_key(F.date_sub(a, recent))
-    risk_key = date_key(F.date_sub(a, at_risk))
-    segment = (
+def lifecycle_segment(as_of: Column, recent: int = 90, at_risk: int = 180) -> Column:
+    """Segment of a client from its ``signup_date_key`` and ``last_key``, the first rule that holds."""
+    recent_key = date_key(F.date_sub(as_of, recent))
+    risk_key = date_key(F.date_sub(as_of, at_risk))
+    return (
         F.when(F.col("signup_date_key") >= recent_key, F.lit("New"))
         .when(F.col("last_key") >= recent_key, F.lit("Active"))
         .when(F.col("last_key") >= risk_key, F.lit("At risk"))
         .otherwise(F.lit("Dormant"))
     )
+
+
+def lifecycle_segments(
+    dim_client: DataFrame, fact_transaction: DataFrame, recent: int = 90, at_risk: int = 180
+) -> DataFrame:
+    segment = lifecycle_segment(as_of_column(fact_transaction), recent, at_risk)
     out = (
         dim_client.select("client_key", "signup_date_key")
         .join(client_last_transaction(fact_transaction), "client_key", "left")

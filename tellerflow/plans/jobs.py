@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerflow.operators import constraints, dimensions, facts, identity, learning, profiling, staging
-from tellerflow.plans import analytics, loads
+from tellerflow.operators import constraints, dimensions, facts, history, identity, learning, profiling, relinking, staging
+from tellerflow.plans import analytics, loads, reconciliation, reporting
 from tellerflow.sources.extract import read_extract, read_increments
 from tellerflow.sources.storage import new_run_dir, read_layer, read_table, table_path, write_layer
 from tellerflow.streaming import increments
@@ -432,18 +432,73 @@ def verify_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.verify_layers(spark, root)
 
 
+def _warehouse(spark: SparkSession, data_dir: str, job: str) -> loads.Warehouse:
+    """The stored warehouse, with a fresh run folder of ``job`` for additions."""
+    tables = [_t(spark, data_dir, t) for t in ("dim_client", "dim_product", "fact_transaction", "fact_interaction")]
+    return loads.Warehouse(spark, *tables, new_run_dir(spark, job))
+
+
 def load_increment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = loads.Warehouse(
-        spark,
-        _t(spark, data_dir, "dim_client"),
-        _t(spark, data_dir, "dim_product"),
-        _t(spark, data_dir, "fact_transaction"),
-        _t(spark, data_dir, "fact_interaction"),
-        new_run_dir(spark, "load_increment"),
-    )
+    wh = _warehouse(spark, data_dir, "load_increment")
     return loads.load_increment(wh, read_increments(spark, table_path(data_dir, "extract_increments")))
 
 
+def _stored(df: DataFrame, job: str, layer: str, table: str) -> DataFrame:
+    """Write a table to a fresh run folder of ``job`` and read it back."""
+    root = new_run_dir(df.sparkSession, job)
+    write_layer(df, root, layer, table, "overwrite")
+    return read_layer(df.sparkSession, root, layer, table)
+
+
+def screen_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each delivery that would break a warehouse rule, set aside before loading."""
+    deliveries = read_increments(spark, table_path(data_dir, "extract_increments"))
+    return loads.screen_deliveries(deliveries, new_run_dir(spark, "screen_deliveries"))
+
+
+def client_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each client's details across the deliveries, stored as a table."""
+    deliveries = read_increments(spark, table_path(data_dir, "extract_increments"))
+    versions = history.client_history(_t(spark, data_dir, "dim_client"), deliveries)
+    return _stored(versions, "client_history", "gold", "client_history")
+
+
+def load_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the full load, then account for every row of the extract."""
+    root = new_run_dir(spark, "load_reconciliation")
+    loads.build_warehouse(spark, table_path(data_dir, "activity_extract"), root)
+    return reconciliation.load_reconciliation(spark, root)
+
+
+def relink_unknown_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all deliveries, then repair the transactions whose account is known by now."""
+    wh = _warehouse(spark, data_dir, "relink_unknown_accounts")
+    deliveries = read_increments(spark, table_path(data_dir, "extract_increments"))
+    loads.load_increment(wh, deliveries)
+    rows = _extract(spark, data_dir).unionByName(deliveries.drop("batch_number", "received_at"))
+    stored = wh.current("fact_transaction")
+    handled = relinking.relink_unknown_accounts(
+        facts.typed_transactions(staging.stage_transactions(rows)),
+        wh.current("dim_client"),
+        wh.current("dim_product"),
+        stored,
+    )
+    write_layer(handled, wh.root, "repair", "relinked_transactions")
+    handled = read_layer(spark, wh.root, "repair", "relinked_transactions")
+    write_layer(relinking.repaired_transactions(stored, handled), wh.root, "gold", "fact_transaction")
+    return handled.select(*relinking.RELINK_COLUMNS)
+
+
+def monthly_account_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    snapshot = reporting.monthly_account_snapshot(_t(spark, data_dir, "fact_transaction"), _t(spark, data_dir, "dim_product"))
+    return _stored(snapshot, "monthly_account_snapshot", "reports", "monthly_account_snapshot")
+
+
+def client_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = [_t(spark, data_dir, t) for t in ("dim_client", "dim_product", "fact_transaction", "fact_interaction")]
+    return _stored(reporting.client_overview(*tables), "client_overview", "reports", "client_overview")
+
+
 def profile_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All scalar quality measures of the extract, stored as a data quality table."""
     root = new_run_dir(spark, "profile_report")
@@ -460,14 +515,7 @@ def _deliveries(data_dir: str) -> str:
 
 
 def stream_increments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = loads.Warehouse(
-        spark,
-        _t(spark, data_dir, "dim_client"),
-        _t(spark, data_dir, "dim_product"),
-        _t(spark, data_dir, "fact_transaction"),
-        _t(spark, data_dir, "fact_interaction"),
-        new_run_dir(spark, "stream_increments"),
-    )
+    wh = _warehouse(spark, data_dir, "stream_increments")
     return increments.stream_increments(spark, _deliveries(data_dir), wh)
 
 
@@ -494,6 +542,12 @@ def churn_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def churn_model_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.churn_model_backtest(
+        _t(spark, data_dir, "dim_client"), _t(spark, data_dir, "fact_transaction"), _t(spark, data_dir, "fact_interaction")
+    )
+
+
 def customer_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.customer_clusters(
         _t(spark, data_dir, "dim_client"),

@@ -28,8 +28,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerflow.functions.columns import ENROLLMENT, INTERACTION, TRANSACTION, event_kind, trimmed
-from tellerflow.operators import constraints, dimensions, facts, staging
+from tellerflow.functions.columns import ENROLLMENT, INTERACTION, TRANSACTION, event_kind
+from tellerflow.operators import constraints, dimensions, facts, screening, staging
 from tellerflow.operators.dimensions import (
     CALENDAR_END,
     CALENDAR_START,
@@ -37,7 +37,7 @@ from tellerflow.operators.dimensions import (
     DIM_PRODUCT_COLUMNS,
     PRODUCT_VALUE_COLUMNS,
 )
-from tellerflow.sources.extract import CLIENT_ATTRIBUTES, read_extract
+from tellerflow.sources.extract import read_extract
 from tellerflow.sources.storage import ensure_checkpoint_dir, layer_path, read_layer, write_layer
 
 GOLD_TABLES = ("dim_date", "dim_client", "dim_product", "fact_transaction", "fact_interaction")
@@ -92,6 +92,15 @@ def write_checked(
     return write_layer(rows, root, "gold", table, mode)
 
 
+def known_clients(dim_client: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """client_number and client_key of stored and quarantined clients.
+
+    Quarantined clients get negative keys, by which their facts are told apart.
+    """
+    negative = (-F.pmod(F.xxhash64("client_number"), F.lit(2**62)) - 1).alias("client_key")
+    return dim_client.select("client_number", "client_key").unionByName(quarantined.select("client_number", negative))
+
+
 def build_warehouse(
     spark: SparkSession,
     source_path: str,
@@ -137,11 +146,7 @@ def build_warehouse(
     write_checked("dim_product", products, root, calendar=calendar)
     dim_product = read_layer(spark, root, "gold", "dim_product")
 
-    # quarantined clients get negative keys, by which their facts are told apart
-    refused = read_layer(spark, root, "quarantine", "dim_client").select(
-        "client_number", (-F.pmod(F.xxhash64("client_number"), F.lit(2**62)) - 1).alias("client_key")
-    )
-    known = dim_client.select("client_number", "client_key").unionByName(refused)
+    known = known_clients(dim_client, read_layer(spark, root, "quarantine", "dim_client"))
     of_refused = F.when(F.col("client_key") < 0, F.lit("client_quarantined"))
     resolved = sound("fact_transaction", facts.resolve_transactions(silver["stg_transaction"], known, dim_product), of_refused)
     write_checked(
@@ -182,6 +187,24 @@ def verify_layers(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental deliveries
 
 
+def screen_deliveries(deliveries: DataFrame, root: str) -> DataFrame:
+    """Store deliveries split into sound rows and quarantined ones, and return counts per delivery.
+
+    Rows are judged and written in one pass. ``screened_rows`` reads either part.
+    """
+    judged = screening.judge_deliveries(deliveries)
+    passed = F.size("broken_rules") == 0
+    path = layer_path(root, "bronze", "screened_deliveries")
+    judged.withColumn("passed", passed).write.partitionBy("passed").parquet(path)
+    return screening.screening_report(deliveries.sparkSession.read.schema(judged.schema).parquet(path))
+
+
+def screened_rows(spark: SparkSession, root: str, passed: bool) -> DataFrame:
+    """The rows that passed the screening as they were delivered, or the quarantined ones with their broken rules."""
+    rows = spark.read.parquet(layer_path(root, "bronze", "screened_deliveries")).filter(F.col("passed") == passed)
+    return rows.drop("passed", "broken_rules") if passed else rows.drop("passed")
+
+
 @dataclass
 class Warehouse:
     """A stored warehouse (read-only base tables) plus the additions of incremental loads."""
@@ -258,13 +281,7 @@ def _increment_additions(wh: Warehouse, inc: DataFrame, first_delivery: int) ->
     i0 = wh.current("fact_interaction", first_delivery)
 
     # clients: staged and cleansed per delivery, values from the first delivery naming them
-    keyed = inc.withColumn("_client", trimmed("client_number")).filter(
-        F.col("_client").isNotNull() & (F.col("_client") != F.lit(""))
-    )
-    staged = keyed.groupBy("batch_number", F.col("_client").alias("client_number")).agg(
-        *[F.max(c).alias(c) for c in CLIENT_ATTRIBUTES]
-    )
-    cleansed = dimensions.cleanse_clients(staged, keep=["batch_number"])
+    cleansed = dimensions.cleanse_clients(staging.stage_clients(inc, ["batch_number"]), keep=["batch_number"])
     new_clients = cleansed.join(d0.select("client_number"), "client_number", "left_anti")
     values = [c for c in DIM_CLIENT_COLUMNS if c not in ("client_key", "client_number")]
     first = new_clients.groupBy("client_number").agg(

@@ -95,3 +95,9 @@ def test_value_shapes(spark):
     }
     assert got == {("AA9999", 1), ("aa 9", 1), (None, 1)}
     assert F is not None
+
+
+def test_a_final_line_break_makes_money_and_dates_invalid(spark):
+    rows = spark.createDataFrame([("12\n",), ("12\r\n",), ("2024-01-05\n",), ("12",)], "v string")
+    assert [r[0] for r in rows.select(valid_money("v")).collect()] == [None, None, None, 12]
+    assert [r[0] for r in rows.select(valid_date("v")).collect()] == [None] * 4

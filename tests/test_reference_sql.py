@@ -15,6 +15,7 @@ from .helpers import as_multiset, duck_rows, spark_rows
 
 TABLES = (
     "activity_extract",
+    "extract_increments",
     "dim_client",
     "dim_product",
     "fact_transaction",
