@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerflow.llm import exact_dedup, fertility, packing, pieces, sharding, shingle_join, suffix_dedup, toxicity, url_filter
+from tellerflow.llm import exact_dedup, fertility, infilling, packing, periodic, pieces, quality_model, sharding, shingle_join, suffix_dedup, toxicity, url_filter
 from tellerflow.llm.storage import stored
 from tellerflow.sources.storage import new_run_dir, read_table
 
@@ -105,3 +105,45 @@ def suffix_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def infilling_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's infilling example by form, part sizes and digests, and the digest of the text rebuilt from it."""
+    made = infilling.fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    rebuilt = infilling.restore(F.col("example"), F.col("form"))
+    return made.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("example", 256).alias("output_sha256"),
+        F.sha2(rebuilt, 256).alias("restored_sha256"),
+    )
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of each text: their number, the longest one, and digests of all runs and of the collapsed text."""
+    found = periodic.collapse_runs(docs)
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    first = F.array_sort(F.transform("runs", lambda r: F.struct((-r["length"]).alias("size"), r["start"].alias("start"), r["period"].alias("period"))))
+    longest = found.withColumn("longest", F.get(first, F.lit(0)))
+    length = -F.col("longest.size")
+    return longest.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("longest.start").alias("start"),
+        length.alias("length"),
+        F.col("longest.period").alias("period"),
+        F.floor(1000 * length / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def quality_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document; a quarter of the ids is held out from learning."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", held_out, "text")
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return quality_model.score_texts(docs, labels).drop("text")
