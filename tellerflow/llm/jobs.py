@@ -22,8 +22,7 @@ def vocabulary(name: str) -> str:
 def piece_codec_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and the text decoded from them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = vocabulary("piece_bpe_32k.model")
-    return pieces.decode_pieces(pieces.encode_pieces(docs, model).drop("text"), model)
+    return pieces.round_trip(docs, vocabulary("piece_bpe_32k.model")).drop("text")
 
 
 def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:

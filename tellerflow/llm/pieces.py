@@ -90,6 +90,8 @@ class PieceCodec:
         self.pair_keys = np.array([k for k, _ in keyed] + [np.iinfo(np.int64).max])
         self.pair_ranks = np.array([r for _, r in keyed] + [0])
         self.pair_hint = _hint(self.pair_keys[:-1].astype(np.uint64) * _STEP)
+        # characters above U+07FF that some longer piece holds; any other one never merges
+        self.joined = np.unique([ord(c) for i in plain if len(self.texts[i]) > 1 for c in self.texts[i] if ord(c) > 0x7FF] + [0])
         self.longest = max(len(self.texts[i]) for i in plain)
         codes = [self._hash_text(self.texts[i]) for i in reachable]
         by_key = np.argsort(np.array(codes, np.uint64))
@@ -194,6 +196,26 @@ class PieceCodec:
             ids[gather_runs(first, repeat[unknown])] = self.byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
         return ids, np.searchsorted(at, np.arange(len(words) + 1))
 
+    def _cut_around_single(self, data: np.ndarray, cut: np.ndarray) -> None:
+        """Cut before and after characters that never merge, so that text without spaces isn't one long word.
+
+        A space symbol in the text merges with spaces after it, so no cut stays there.
+        """
+        lead = np.flatnonzero(data >= 0xE0)
+        if not len(lead):
+            return
+        size = np.where(data[lead] >= 0xF0, 4, 3)
+        code = data[lead].astype(np.int64) & np.where(size == 4, 0x07, 0x0F)
+        for k in range(1, 4):
+            more = k < size
+            code[more] = code[more] << 6 | data[lead[more] + k] & 0x3F
+        symbol = lead[code == ord(SPACE)] + 3
+        cut[symbol[symbol < len(data)]] = False
+        alone = ~np.isin(code, self.joined)
+        after = (lead + size)[alone]
+        cut[lead[alone]] = True
+        cut[after[after < len(data)]] = True
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts, one text after the other, and where each text's ids start."""
         import pyarrow.compute as pc
@@ -205,6 +227,7 @@ class PieceCodec:
         data, offsets = text_bytes(column)
         cut = data == 32
         cut[1:] &= ~cut[:-1]
+        self._cut_around_single(data, cut)
         words, index, first = chunks(data, offsets, cut)
         return self.words.ids(words, index, first)
 
@@ -215,7 +238,7 @@ class PieceCodec:
         data = table[gather_runs((np.cumsum(spelled) - spelled)[ids], spelled[ids])]
         ends = np.concatenate([[0], np.cumsum(spelled[ids])])[starts]
         whole = data.tobytes()
-        return pa.array([whole[a + 1 : b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])], pa.string())
+        return pa.array([whole[a + 1 : b].decode("utf-8", "replace") for a, b in zip(ends.tolist(), ends[1:].tolist())], pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -238,6 +261,17 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", ids: str
     return add_columns(docs, text, f"`{ids}` array<int>", compute)
 
 
+def round_trip(docs: DataFrame, model_file: str, text: str = "text", ids: str = "piece_ids", decoded: str = "decoded") -> DataFrame:
+    """Add both the ids of each text and the text decoded from them, in one pass through Python."""
+
+    def compute(column: pa.Array) -> list[pa.Array]:
+        codec = load_codec(model_file)
+        values, starts = codec.encode(column)
+        return [pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values, pa.int32())), codec.decode(values, starts)]
+
+    return add_columns(docs, text, f"`{ids}` array<int>, `{decoded}` string", compute)
+
+
 def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "piece_ids", text: str = "decoded") -> DataFrame:
     """Add the text that each array of SentencePiece ids stands for; a null array gives an empty text."""
     kept = [f for f in encoded.schema.fields if f.name != text]

@@ -7,9 +7,7 @@ slice of its own. A null text counts as an empty one.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -127,11 +125,25 @@ def gather_runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
+def word_keys(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, polynomial in its bytes."""
+    data, offsets = text_bytes(words)
+    lengths = np.diff(offsets)
+    place = np.arange(len(data)) - np.repeat(offsets[:-1], lengths)
+    terms = BYTE_CODES[data] * _powers(_BASE, int(lengths.max(initial=0)))[place]
+    sums = np.zeros(len(words), np.uint64)
+    filled = np.flatnonzero(lengths)
+    if len(filled):
+        sums[filled] = np.add.reduceat(terms, offsets[filled])
+    return mix(sums + lengths.astype(np.uint64))
+
+
 class EncodedWords:
-    """Token ids of the distinct words that a worker has met.
+    """Token ids of the distinct words that a worker has met, found by the words' 64-bit hashes.
 
     `encode` turns words into their ids, one word after the other, and where
-    each word's ids start. The memory starts anew once it holds `most` words.
+    each word's ids start. The memory starts anew once it holds `most` words, or
+    four times as many ids.
     """
 
     def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], most: int = 1_000_000):
@@ -139,16 +151,25 @@ class EncodedWords:
         self._forget()
 
     def _forget(self) -> None:
-        self.places: dict[str, int] = defaultdict(count().__next__)
+        self.keys, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.values, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def ids(self, words: pa.Array, index: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts given as chunks() returns them, and where each text's ids start."""
-        if len(self.places) > self.most:
+        if len(self.keys) > self.most or len(self.values) > 4 * self.most:
             self._forget()
-        known = len(self.places)
-        places = np.fromiter(map(self.places.__getitem__, words.to_pylist()), np.int64, len(words))
-        values, starts = self.encode(words.take(pa.array(np.flatnonzero(places >= known))))
+        keys = word_keys(words)
+        order = np.argsort(keys)
+        at = np.searchsorted(self.keys, keys[order])
+        known = np.append(self.keys, np.uint64(0))[at] == keys[order]
+        known &= at < len(self.keys)
+        new = order[~known]
+        places = np.zeros(len(words), np.int32)
+        places[order[known]] = self.places[at[known]]
+        places[new] = len(self.starts) - 1 + np.arange(len(new))
+        self.keys = np.insert(self.keys, at[~known], keys[new])
+        self.places = np.insert(self.places, at[~known], places[new])
+        values, starts = self.encode(words.take(pa.array(new)))
         self.starts = np.concatenate([self.starts, len(self.values) + starts[1:]])
         self.values = np.concatenate([self.values, values.astype(np.int32)])
         index = places[index]
@@ -165,11 +186,13 @@ def add_columns(docs: DataFrame, text: str, columns: str, compute: Callable[[pa.
     """
     added = T.StructType.fromDDL(columns)
     kept = [f for f in docs.schema.fields if f.name not in added.names]
-    source = "__text"
+    carried = [f.name for f in kept]
+    source = text if text in carried else "__text"  # a text that is replaced still has to be read
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, source):
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *compute(batch[source])], [*batch.schema.names[:-1], *added.names])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(carried)], *compute(batch[source])], [*carried, *added.names])
 
-    rows = docs.select(*[F.col(f"`{f.name}`") for f in kept], F.col(f"`{text}`").alias(source))
+    extra = [] if source in carried else [F.col(f"`{text}`").alias(source)]
+    rows = docs.select(*[F.col(f"`{name}`") for name in carried], *extra)
     return rows.mapInArrow(run, T.StructType([*kept, *added.fields]))
