@@ -44,8 +44,7 @@ def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document; a fifth of the ids is held out from learning."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
     docs = read_table(spark, data_dir, "documents").select("doc_id", held_out, "text")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    return toxicity.score_texts(docs, docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    return toxicity.score_texts(docs, read_table(spark, data_dir, "labels").where(~held_out))
 
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}

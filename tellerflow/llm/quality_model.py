@@ -153,29 +153,29 @@ def fit(values: np.ndarray, labels: np.ndarray, rounds: int = 150, pairs: int =
             np.bincount(at, chance * (1 - chance), size).reshape(shape),
         )
 
-    def boost(keys: list[tuple[int, ...]]) -> None:
+    def boost(keys: list[tuple[int, ...]], depth: int) -> None:
         places = model.bins(values)
         for _ in range(rounds):
             for key in keys:
                 table = model.tables[key]
-                step = rate * shallow_tree(*sums(places[key], table.shape), depth=2)
+                step = rate * shallow_tree(*sums(places[key], table.shape), depth)
                 table += step
                 total[:] += step.ravel()[places[key]]
 
     single = [(k,) for k in range(values.shape[1])]
     model.tables = {key: np.zeros(len(model.edges[key[0]]) + 1) for key in single}
-    boost(single)
+    boost(single, depth=2)
 
     shapes = {(a, b): (len(model.coarse_edges[a]) + 1, len(model.coarse_edges[b]) + 1) for a, b in combinations(range(values.shape[1]), 2)}
     places = AdditiveModel(model.edges, model.coarse_edges, tables=shapes).bins(values)
 
     def strength(key: tuple[int, int]) -> float:
         gradient, weight = sums(places[key], shapes[key])
-        return float((shallow_tree(gradient, weight, depth=2) * gradient).sum())
+        return float((shallow_tree(gradient, weight, depth=3) * gradient).sum())
 
     chosen = sorted(shapes, key=strength, reverse=True)[:pairs]
     model.tables |= {key: np.zeros(shapes[key]) for key in chosen}
-    boost(chosen)
+    boost(chosen, depth=3)
     return model
 
 

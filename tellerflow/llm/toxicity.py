@@ -13,12 +13,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerflow.llm.sampling import labelled_texts
 from tellerflow.llm.storage import stored
 from tellerflow.llm.text import LOWER_BYTE_CODES, SpanHasher, add_columns, slices, text_bytes
 
@@ -26,11 +26,11 @@ from tellerflow.llm.text import LOWER_BYTE_CODES, SpanHasher, add_columns, slice
 TRAINING_TEXTS = 50_000
 #: Stems are the first bytes of a word, in these lengths; 32 stands for the whole word.
 STEM_BYTES = (4, 5, 7, 32)
+#: The lexicon keeps so many of the stems that tell toxic texts apart, the surest and most frequent first.
 LEXICON_SIZE = 2000
 SECOND_PERSON = ["you", "your", "yours", "u", "ur", "du", "dich", "dir", "dein", "tu", "te", "ti", "tus", "toi", "ton", "ta", "vous", "votre", "usted"]
 #: Digits and signs that stand for letters in disguised words.
 DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
-FEATURES = ["lexicon_density", "lexicon_words", "strong_density", "strong_words", "near_second_person", "second_person", "capitals", "punctuation", "exclamations", "disguised"]
 
 _LETTERS = LOWER_BYTE_CODES.copy()
 _WORD_BYTES = np.zeros(256, bool)
@@ -55,7 +55,7 @@ def _stems(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.nd
     return [hashes.spans(starts, np.minimum(ends, starts + n)).view(np.int64) for n in STEM_BYTES]
 
 
-def learn_lexicon(labelled: DataFrame, text: str = "text", label: str = "toxic") -> dict[int, float]:
+def learn_lexicon(labelled: DataFrame, text: str = "text", label: str = "label", size: int = LEXICON_SIZE) -> dict[int, float]:
     """Hashes of the stems that tell toxic texts apart, with the share of toxic texts among theirs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,11 +71,16 @@ def learn_lexicon(labelled: DataFrame, text: str = "text", label: str = "toxic")
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("long").alias("toxic")).mapInArrow(run, "stem long, toxic long")
     share = F.sum("toxic") / (F.count("*") + 1)
     found = rows.groupBy("stem").agg(F.sum("toxic").alias("n"), share.alias("share")).where("n >= 4 AND share >= 0.5")
-    return {r["stem"]: r["share"] for r in found.orderBy(F.desc(F.col("share") * F.log("n")), "stem").limit(LEXICON_SIZE).collect()}
+    return {r["stem"]: r["share"] for r in found.orderBy(F.desc(F.col("share") * F.log("n")), "stem").limit(size).collect()}
 
 
 def add_features(docs: DataFrame, lexicon: dict[int, float], text: str = "text") -> DataFrame:
-    """Add the dense features of each text; null and empty texts have all of them 0."""
+    """Add the array features of each text; null and empty texts have all of them 0.
+
+    Densities of lexicon words, of the surest ones (each with its count), of lexicon words
+    near a second-person word and of second-person words; shares of capitals, punctuation
+    and exclamation marks; and the density of disguised words.
+    """
     known = np.array(sorted(lexicon) or [0], np.int64)
     strong = np.array([lexicon.get(int(k), 0.0) >= 0.9 for k in known])
     person = np.frombuffer(" ".join(SECOND_PERSON).encode(), np.uint8)
@@ -106,35 +111,47 @@ def add_features(docs: DataFrame, lexicon: dict[int, float], text: str = "text")
             of_bytes((data >= 65) & (data < 91)) / size, of_bytes((data > 32) & ~_WORD_BYTES[data]) / size, of_bytes(data == 33) / size,
             per_text(row[(signs > 0) & (signs < ends - starts)]) / words,
         ]
-        return [pa.array(v) for v in values]
+        starts = np.arange(len(column) + 1) * len(values)
+        return [pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.stack(values, axis=1).ravel()))]
 
-    return add_columns(docs, text, ", ".join(f"{name} double" for name in FEATURES), compute)
+    return add_columns(docs, text, "`features` array<double>", compute)
 
 
-def score_texts(docs: DataFrame, labelled: DataFrame, training_texts: int = TRAINING_TEXTS) -> DataFrame:
-    """Toxicity of every document, learned from `labelled` (text and toxic, 0 or 1).
+def score_texts(
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", training_texts: int = TRAINING_TEXTS, lexicon_size: int = LEXICON_SIZE
+) -> DataFrame:
+    """Toxicity of every document, learned from `labels` (a key and a label of 0 or 1).
 
-    Returns the columns of `docs` but text, with score (0 to 1) and predicted (1
-    from 0.5 on). Three quarters of the labelled texts fit the lexicon and the
-    trees, the rest the calibration. Rows without a label are left out of the
-    learning; without labels of both kinds every score is the share of toxic ones.
+    Returns the columns of `docs` but text, with score (0 to 1) and predicted (1 from
+    0.5 on); columns that have one of these names are replaced. Three quarters of the
+    labelled texts fit the lexicon and the trees, the rest the calibration; if the rest
+    is empty, all of them do both. Repeated texts fall into the same part. Without labels
+    of both kinds to fit, every score is the share of label 1 among them, or 0.
     """
-    parts = 1 << 20
-    known = labelled.where("toxic IS NOT NULL").select("text", "toxic", F.pmod(F.xxhash64("text"), F.lit(parts)).alias("part"))
-    counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    total = sum(counts.values())
-    sample = known.where(F.col("part") < int(min(1.0, training_texts / max(total, 1)) * parts))
-    sample = stored(sample.withColumn("fits", F.pmod(F.xxhash64("part"), F.lit(4)) > 0), "toxicity_sample")
-    to_vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    if len(counts) < 2:
-        share = float(counts.get(1, 0) > 0)
-        return docs.drop("text").withColumn("score", F.lit(share)).withColumn("predicted", F.lit(int(share)))
-    lexicon = learn_lexicon(sample.where("fits"))
-    learned = stored(to_vector.transform(add_features(sample, lexicon)).select("features", F.col("toxic").cast("double").alias("label"), "fits"), "toxicity_features")
+    part = F.pmod(F.xxhash64("text"), F.lit(4)) > 0
+    sample = stored(labelled_texts(docs, labels, label, training_texts, key).select("text", "label", part.alias("fits")), "toxicity_sample")
+    docs = docs.drop("score", "predicted")
+    counts = {(r["fits"], r["label"]): r["count"] for r in sample.groupBy("fits", "label").count().collect()}
+    calibrates = ~F.col("fits")
+    if not {k for k in counts if not k[0]} or len({k for k in counts if k[0]}) < 2:
+        sample, calibrates = sample.withColumn("fits", F.lit(True)), F.lit(True)
+    toxic, total = sum(n for (_, kind), n in counts.items() if kind == 1), sum(counts.values())
+    if toxic in (0, total):
+        share = toxic / max(total, 1)
+        return docs.drop("text").withColumn("score", F.lit(share)).withColumn("predicted", F.lit(int(share >= 0.5)))
+
+    vector = array_to_vector("features").alias("features")
+    lexicon = learn_lexicon(sample.where("fits"), size=lexicon_size)
+    learned = stored(add_features(sample, lexicon).select("features", F.col("label").cast("double").alias("label"), "fits"), "toxicity_features")
+    learned = learned.select(vector, "label", "fits")
     trees = GBTClassifier(maxIter=10, maxDepth=4, seed=7).fit(learned.where("fits"))
-    raw = lambda df: trees.transform(df).withColumn("raw_score", vector_to_array("probability")[1])
-    calibration = IsotonicRegression(featuresCol="raw_score", predictionCol="score").fit(raw(learned.where("NOT fits")).select("raw_score", "label"))
-    kept = [c for c in docs.columns if c not in {"text", "score", "predicted"}]
-    features = to_vector.transform(add_features(docs, lexicon).drop("text", "score", "predicted"))
-    scored = calibration.transform(raw(features))
-    return scored.select(*[F.col(f"`{c}`") for c in kept], "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+    def raw(df: DataFrame) -> DataFrame:
+        return trees.transform(df).withColumn("raw_score", vector_to_array("probability")[1])
+
+    isotonic = IsotonicRegression(featuresCol="raw_score", predictionCol="score")
+    calibration = isotonic.fit(raw(learned.where(calibrates)).select("raw_score", "label"))
+    # the columns of the documents travel in one of their own, where none can clash with those of the models
+    carried = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document"), "text")
+    scored = calibration.transform(raw(add_features(carried, lexicon).select("document", vector)))
+    return scored.select("document.*", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
