@@ -136,6 +136,18 @@ def table_checks(
     return reduce(DataFrame.unionByName, parts)
 
 
+def key_checks(
+    table: str, df: DataFrame, dim_client: DataFrame | None = None, dim_product: DataFrame | None = None
+) -> DataFrame:
+    """The rule counts that hold for every write: keys present and unique, references resolved.
+
+    Dates outside the calendar and overlong texts are left to the full load, which puts
+    such rows into quarantine, and to the screening of deliveries.
+    """
+    keys = F.col("constraint_name").rlike("^(pk|uq)_|^fk_(client|product)_key")
+    return table_checks(table, df, dim_client, dim_product).filter(keys)
+
+
 def broken_rule(table: str, calendar_start: str = CALENDAR_START, calendar_end: str = CALENDAR_END) -> Column:
     """Name of the first rule that a row breaks by itself (text lengths, dates), or NULL."""
     rules = [(f"len_{c}_max_{limit}", F.length(c) > limit) for c, limit in TEXT_LIMITS[table].items()]

@@ -234,28 +234,30 @@ def profile_orphan_accounts(raw: DataFrame) -> DataFrame:
 def profile_owner_mismatch(raw: DataFrame) -> DataFrame:
     """Distinct (account, transacting client, enrolled client) where both clients are present and differ.
 
+    Blank account numbers are one account like any other; missing ones pair with nothing.
+
     Both sides are made distinct on the join columns before the join, so the
     join emits one row per distinct combination, not one per pair of rows.
     """
     tx = (
         _of_kind(raw, TRANSACTION)
         .select(
-            clean("account_number").alias("_acct"),
+            trimmed("account_number").alias("_acct"),
             clean("client_number").alias("_tx_key"),
             F.col("account_number"),
             F.col("client_number").alias("transaction_client"),
         )
-        .filter(F.col("_acct").isNotNull() & F.col("_tx_key").isNotNull())
+        .filter(F.col("_tx_key").isNotNull())
         .distinct()
     )
     en = (
         _of_kind(raw, ENROLLMENT)
         .select(
-            clean("account_number").alias("_acct"),
+            trimmed("account_number").alias("_acct"),
             clean("client_number").alias("_en_key"),
             F.col("client_number").alias("enrollment_client"),
         )
-        .filter(F.col("_acct").isNotNull() & F.col("_en_key").isNotNull())
+        .filter(F.col("_en_key").isNotNull())
         .distinct()
     )
     return (
@@ -276,15 +278,15 @@ def profile_product_mismatch(raw: DataFrame) -> DataFrame:
     """
     tx = (
         _of_kind(raw, TRANSACTION)
-        .select(clean("account_number").alias("account_number"), F.col("product_type").alias("transaction_product"))
-        .filter(F.col("account_number").isNotNull() & ~is_missing("transaction_product"))
+        .select(trimmed("account_number").alias("account_number"), F.col("product_type").alias("transaction_product"))
+        .filter(~is_missing("transaction_product"))
         .groupBy("account_number", "transaction_product")
         .agg(_count().alias("_tx_rows"))
     )
     en = (
         _of_kind(raw, ENROLLMENT)
-        .select(clean("account_number").alias("account_number"), F.col("product_type").alias("enrollment_product"))
-        .filter(F.col("account_number").isNotNull() & ~is_missing("enrollment_product"))
+        .select(trimmed("account_number").alias("account_number"), F.col("product_type").alias("enrollment_product"))
+        .filter(~is_missing("enrollment_product"))
         .groupBy("account_number", "enrollment_product")
         .agg(_count().alias("_en_rows"))
     )
@@ -340,9 +342,16 @@ def profile_attribute_conflicts(raw: DataFrame) -> DataFrame:
 
 
 def profile_duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Rows identical in all 23 columns (NULLs equal), with the size of each group."""
+    """Rows identical in all 23 columns (NULLs equal), with the size of each group.
+
+    Rows are first counted by two hashes, so that only those whose hashes repeat are
+    shuffled whole and compared.
+    """
+    hashed = raw.withColumn("_hash", F.struct(F.xxhash64(*EXTRACT_COLUMNS), F.hash(*EXTRACT_COLUMNS)))
+    repeated = hashed.groupBy("_hash").agg(_count().alias("_rows")).filter(F.col("_rows") > 1)
     return (
-        raw.groupBy(*EXTRACT_COLUMNS)
+        hashed.join(repeated, "_hash", "left_semi")
+        .groupBy(*EXTRACT_COLUMNS)
         .agg(_count().alias("duplicate_count"))
         .filter(F.col("duplicate_count") > 1)
         .orderBy(F.desc("duplicate_count"), *EXTRACT_COLUMNS)

@@ -4,10 +4,10 @@ WITH tx AS (
 ), en AS (
     SELECT account_number, product_type FROM activity_extract WHERE lower(trim(event_type, ' ')) = 'product enrollment'
 )
-SELECT NULLIF(trim(t.account_number, ' '), '') AS account_number,
+SELECT trim(t.account_number, ' ') AS account_number,
        t.product_type AS transaction_product, e.product_type AS enrollment_product,
        count(*) AS affected_transactions
-FROM tx t JOIN en e ON NULLIF(trim(t.account_number, ' '), '') = NULLIF(trim(e.account_number, ' '), '')
+FROM tx t JOIN en e ON trim(t.account_number, ' ') = trim(e.account_number, ' ')
 WHERE NULLIF(trim(t.product_type, ' '), '') IS NOT NULL
   AND NULLIF(trim(e.product_type, ' '), '') IS NOT NULL
   AND upper(trim(t.product_type, ' ')) <> upper(trim(e.product_type, ' '))

@@ -32,6 +32,7 @@ from tellerflow.functions.columns import (
 )
 from tellerflow.operators.joins import join_counted
 from tellerflow.operators.ranking import tile_of, with_global_rank
+from tellerflow.sources.storage import ensure_checkpoint_dir
 
 UNKNOWN_ACCOUNT = "UNKNOWN"
 
@@ -433,11 +434,13 @@ def transaction_spikes(fact_transaction: DataFrame, dim_product: DataFrame, fact
     The account mean comes from an aggregate joined back on the account key, in a
     way that never puts all rows of a busy account into one task.
     """
+    ensure_checkpoint_dir(fact_transaction.sparkSession)
     facts = fact_transaction.filter(F.col("amount").isNotNull()).select("product_key", "date_key", "amount")
     stats = (
         facts.groupBy("product_key")
         .agg(F.count(F.lit(1)).alias("_n"), F.sum(F.abs("amount")).alias("_abs_sum"))
         .join(real_accounts(dim_product).select("product_key", "account_number"), "product_key", "left")
+        .checkpoint()  # the join reads it several times
     )
     flagged = join_counted(facts, stats, "product_key", "_n").filter(
         F.col("account_number").isNotNull() & (F.abs("amount") * F.col("_n") >= F.lit(factor) * F.col("_abs_sum"))

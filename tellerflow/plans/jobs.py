@@ -319,11 +319,19 @@ def assign_surrogate_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.new_client_keys(cleansed, _t(spark, data_dir, "dim_client"))
 
 
-def _append_gold(spark: SparkSession, job: str, table: str, existing: DataFrame, added: DataFrame) -> DataFrame:
-    """Append ``added`` to the warehouse's ``table`` (stored beside the read-only base) and return the whole table."""
+def _write_gold(
+    spark: SparkSession, job: str, table: str, rows: DataFrame, existing: DataFrame | None = None, **dimensions: DataFrame
+) -> DataFrame:
+    """Check the key rules of ``table``, then write ``rows`` to a fresh run folder and read them back.
+
+    ``existing`` rows that the new ones are added to are checked along with them.
+    """
+    rows = rows.checkpoint(eager=True)
+    whole = rows if existing is None else existing.select(*rows.columns).unionByName(rows)
+    constraints.assert_valid(table, constraints.key_checks(table, whole, **dimensions))
     root = new_run_dir(spark, job)
-    write_layer(added, root, "gold", table, "append")
-    return existing.unionByName(read_layer(spark, root, "gold", table))
+    write_layer(rows, root, "gold", table, "append")
+    return read_layer(spark, root, "gold", table)
 
 
 def load_client_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,19 +339,15 @@ def load_client_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cleansed = dimensions.cleanse_clients(staging.stage_clients(_extract(spark, data_dir)))
     keys = dimensions.new_client_keys(cleansed, dim_client)
     added = keys.join(cleansed, "client_number").select(*dimensions.DIM_CLIENT_COLUMNS)
-    return _append_gold(spark, "load_client_dimension", "dim_client", dim_client.select(*dimensions.DIM_CLIENT_COLUMNS), added)
+    return dim_client.select(*added.columns).unionByName(_write_gold(spark, "load_client_dimension", "dim_client", added, dim_client))
 
 
 def load_product_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """New accounts appended after the constraint checks pass on the whole resulting dimension."""
     dim_product = _t(spark, data_dir, "dim_product")
     cleansed = dimensions.cleanse_products(staging.stage_products(_extract(spark, data_dir)))
-    added = dimensions.new_products(cleansed, dim_product).checkpoint(eager=True)
-    combined = dim_product.select(*dimensions.DIM_PRODUCT_COLUMNS).unionByName(added)
-    constraints.assert_valid("dim_product", constraints.table_checks("dim_product", combined))
-    return _append_gold(
-        spark, "load_product_dimension", "dim_product", dim_product.select(*dimensions.DIM_PRODUCT_COLUMNS), added
-    )
+    added = dimensions.new_products(cleansed, dim_product)
+    return dim_product.select(*added.columns).unionByName(_write_gold(spark, "load_product_dimension", "dim_product", added, dim_product))
 
 
 def resolve_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,15 +359,10 @@ def resolve_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = _t(spark, data_dir, "fact_transaction")
-    resolved = facts.resolve_transactions(
-        staging.stage_transactions(_extract(spark, data_dir)),
-        _t(spark, data_dir, "dim_client"),
-        _t(spark, data_dir, "dim_product"),
-    )
-    root = new_run_dir(spark, "load_transactions")
-    write_layer(facts.load_transactions(resolved, fact), root, "gold", "fact_transaction", "append")
-    return read_layer(spark, root, "gold", "fact_transaction")
+    dims = {t: _t(spark, data_dir, t) for t in ("dim_client", "dim_product")}
+    resolved = facts.resolve_transactions(staging.stage_transactions(_extract(spark, data_dir)), **dims)
+    added = facts.load_transactions(resolved, _t(spark, data_dir, "fact_transaction"))
+    return _write_gold(spark, "load_transactions", "fact_transaction", added, **dims)
 
 
 def resolve_interactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,13 +372,10 @@ def resolve_interactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_interactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = _t(spark, data_dir, "fact_interaction")
-    resolved = facts.resolve_interactions(
-        staging.stage_interactions(_extract(spark, data_dir)), _t(spark, data_dir, "dim_client")
-    )
-    root = new_run_dir(spark, "load_interactions")
-    write_layer(facts.load_interactions(resolved, fact), root, "gold", "fact_interaction", "append")
-    return read_layer(spark, root, "gold", "fact_interaction")
+    dim_client = _t(spark, data_dir, "dim_client")
+    resolved = facts.resolve_interactions(staging.stage_interactions(_extract(spark, data_dir)), dim_client)
+    added = facts.load_interactions(resolved, _t(spark, data_dir, "fact_interaction"))
+    return _write_gold(spark, "load_interactions", "fact_interaction", added, dim_client=dim_client)
 
 
 def check_constraints_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,18 +400,14 @@ def upsert_client_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Type 1 refresh of the client dimension, written as a new version beside the old one."""
     cleansed = dimensions.cleanse_clients(staging.stage_clients(_extract(spark, data_dir)))
     upserted = dimensions.upsert_client_dimension(cleansed, _t(spark, data_dir, "dim_client"))
-    root = new_run_dir(spark, "upsert_client_dimension")
-    write_layer(upserted, root, "gold", "dim_client", "overwrite")
-    return read_layer(spark, root, "gold", "dim_client")
+    return _write_gold(spark, "upsert_client_dimension", "dim_client", upserted)
 
 
 def upsert_product_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 1 refresh of the product dimension from each account's latest enrollment, as a new version."""
     incoming = dimensions.latest_enrollments(_extract(spark, data_dir))
     upserted = dimensions.upsert_product_dimension(incoming, _t(spark, data_dir, "dim_product"))
-    root = new_run_dir(spark, "upsert_product_dimension")
-    write_layer(upserted, root, "gold", "dim_product", "overwrite")
-    return read_layer(spark, root, "gold", "dim_product")
+    return _write_gold(spark, "upsert_product_dimension", "dim_product", upserted)
 
 
 def build_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -363,12 +363,13 @@ def _increment_additions(wh: Warehouse, inc: DataFrame, first_delivery: int) ->
     }
 
 
-def _check_new_members(adds: dict[str, DataFrame]) -> None:
-    """Raise when the deliveries bring a new client or account in more than one version."""
-    for table, key in constraints.BUSINESS_KEYS.items():
-        repeated = adds[table].groupBy(key).count().filter("count > 1").count()
-        if repeated:
-            raise constraints.ConstraintViolationError(table, [(table, f"uq_{key}_unique", repeated)])
+def _check_additions(wh: Warehouse, adds: dict[str, DataFrame], first_delivery: int) -> None:
+    """Raise when additions break a key rule: a new member in several versions, say, or a fact without its client."""
+    dims = {}
+    for table, key in (("dim_client", "client_key"), ("dim_product", "product_key")):
+        dims[table] = wh.current(table, first_delivery).select(key).unionByName(adds[table].select(key))
+    for table, rows in adds.items():
+        constraints.assert_valid(table, constraints.key_checks(table, rows, **dims))
 
 
 def load_increment(
@@ -380,7 +381,7 @@ def load_increment(
     has grown since, it is loaded again with all that follow it, and the newest
     record of a delivery says which additions count. Pending deliveries are
     processed together, or ``deliveries_per_step`` at a time. Nothing is written
-    when a new account comes in several versions. Returns one report row per
+    when additions break a key rule. Returns one report row per
     recorded delivery.
     """
     spark = wh.spark
@@ -396,7 +397,7 @@ def load_increment(
         load_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         inc = increments.filter(F.col("batch_number").isin(chunk))
         adds = {t: df.checkpoint(eager=True) for t, df in _increment_additions(wh, inc, chunk[0]).items()}
-        _check_new_members(adds)
+        _check_additions(wh, adds, chunk[0])
         for table, df in adds.items():
             df.withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("batch_number").parquet(wh.additions_path(table))
         report = inc.groupBy("batch_number").agg(F.count(F.lit(1)).alias("rows_read"))
