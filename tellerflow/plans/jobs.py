@@ -14,6 +14,7 @@ from tellerflow.operators import constraints, dimensions, facts, history, identi
 from tellerflow.plans import analytics, loads, reconciliation, reporting
 from tellerflow.sources.extract import read_extract, read_increments
 from tellerflow.sources.storage import new_run_dir, read_layer, read_table, table_path, write_layer
+from tellerflow.sources.tables import ResumableTables
 from tellerflow.streaming import increments
 
 
@@ -417,6 +418,15 @@ def build_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resume_warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A full load that ends after its silver tables, and a second one that goes on from there."""
+    source, root = table_path(data_dir, "activity_extract"), new_run_dir(spark, "resume_warehouse_load")
+    loads.load_silver(spark, source, ResumableTables(spark, root, _extract(spark, data_dir)))
+    resumed = ResumableTables(spark, root, _extract(spark, data_dir))
+    loads.build_warehouse(spark, source, root, tables=resumed)
+    return loads.written_tables(resumed)
+
+
 def verify_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the full load, then read back every silver and gold table it stored."""
     root = new_run_dir(spark, "verify_layers")

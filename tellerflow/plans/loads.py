@@ -21,10 +21,10 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,17 +39,15 @@ from tellerflow.operators.dimensions import (
 )
 from tellerflow.sources.extract import read_extract
 from tellerflow.sources.storage import ensure_checkpoint_dir, layer_path, read_layer, write_layer
+from tellerflow.sources.tables import LoadTables, ResumableTables, stored_table
 
 GOLD_TABLES = ("dim_date", "dim_client", "dim_product", "fact_transaction", "fact_interaction")
 
 
-def _count_rows(spark: SparkSession, paths: list[tuple[dict[str, str], str]]) -> DataFrame:
-    """Row counts of stored tables, read back: one row per (labels, path)."""
-    parts = []
-    for labels, path in paths:
-        df = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
-        parts.append(df.select(*[F.lit(v).alias(k) for k, v in labels.items()], "row_count"))
-    return reduce(DataFrame.unionByName, parts)
+def _count_rows(tables: dict[str, DataFrame], name: str = "row_count") -> DataFrame:
+    """Row counts of stored tables: table_name and ``name``."""
+    counts = [df.agg(F.count(F.lit(1)).alias(name)).select(F.lit(t).alias("table_name"), name) for t, df in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 # ---------------------------------------------------------------- bronze and silver
@@ -58,38 +56,33 @@ def _count_rows(spark: SparkSession, paths: list[tuple[dict[str, str], str]]) ->
 def land_extract(spark: SparkSession, source_path: str, root: str) -> DataFrame:
     """Land the raw extract as the bronze table, overwriting any earlier landing.
 
-    The file is read in full before the earlier landing is touched, so a malformed
-    line leaves that as it was.
+    If there is one, the file is read in full before it is touched, so a malformed
+    line leaves it as it was.
     """
     ensure_checkpoint_dir(spark)
-    raw = read_extract(spark, source_path).checkpoint(eager=True)
+    raw = read_extract(spark, source_path)
+    if stored_table(spark, layer_path(root, "bronze", "activity_extract")) is not None:
+        raw = raw.checkpoint(eager=True)
     write_layer(raw, root, "bronze", "activity_extract", "overwrite")
     return read_layer(spark, root, "bronze", "activity_extract")
 
 
 def stage_silver(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Write the four silver tables (overwriting) and return their row counts."""
-    paths = []
     for name, df in staging.stage_all(raw).items():
-        paths.append(({"table_name": name}, write_layer(df, root, "silver", name, "overwrite")))
-    return _count_rows(spark, paths)
+        write_layer(df, root, "silver", name, "overwrite")
+    return _count_rows({t: read_layer(spark, root, "silver", t) for t in staging.SILVER_TABLES})
 
 
 def write_checked(
-    table: str,
-    df: DataFrame,
-    root: str,
-    dim_client: DataFrame | None = None,
-    dim_product: DataFrame | None = None,
-    calendar: tuple[str, str] = (CALENDAR_START, CALENDAR_END),
-    mode: str = "append",
-) -> str:
-    """Check ``df`` against the rules of ``table`` and write it only when no rule is broken."""
+    table: str, df: DataFrame, tables: LoadTables, calendar: tuple[str, str] = (CALENDAR_START, CALENDAR_END), **dims: DataFrame
+) -> DataFrame:
+    """Check ``df`` against the rules of ``table``, store it only when no rule is broken, and read it back."""
     ensure_checkpoint_dir(df.sparkSession)
     rows = df.checkpoint(eager=True)
-    report = constraints.table_checks(table, rows, dim_client, dim_product, *calendar)
-    constraints.assert_valid(table, report)
-    return write_layer(rows, root, "gold", table, mode)
+    checks = constraints.table_checks(table, rows, **dims, calendar_start=calendar[0], calendar_end=calendar[1])
+    constraints.assert_valid(table, checks)
+    return tables.keep("gold", table, lambda: rows)
 
 
 def known_clients(dim_client: DataFrame, quarantined: DataFrame) -> DataFrame:
@@ -101,14 +94,21 @@ def known_clients(dim_client: DataFrame, quarantined: DataFrame) -> DataFrame:
     return dim_client.select("client_number", "client_key").unionByName(quarantined.select("client_number", negative))
 
 
+def load_silver(spark: SparkSession, source_path: str, tables: LoadTables) -> dict[str, DataFrame]:
+    """The first half of the full load: bronze, and the four silver tables by name."""
+    raw = tables.keep("bronze", "activity_extract", lambda: read_extract(spark, source_path))
+    return {name: tables.keep("silver", name, lambda df=df: df) for name, df in staging.stage_all(raw).items()}
+
+
 def build_warehouse(
     spark: SparkSession,
     source_path: str,
     root: str,
     calendar_start: str = CALENDAR_START,
     calendar_end: str = CALENDAR_END,
+    tables: LoadTables | None = None,
 ) -> DataFrame:
-    """Full load from the raw extract into an empty warehouse at ``root``.
+    """Full load from the raw extract into an empty warehouse at ``root``, or into ``tables``.
 
     Dimensions are written before facts. Rows that break a rule by themselves go
     to a quarantine table with the rule's name: overlong text, missing or
@@ -120,56 +120,74 @@ def build_warehouse(
     """
     ensure_checkpoint_dir(spark)
     calendar = (calendar_start, calendar_end)
-    raw = land_extract(spark, source_path, root)
-    stage_silver(spark, raw, root)
-    silver = {t: read_layer(spark, root, "silver", t) for t in staging.SILVER_TABLES}
-
-    def sound(table: str, rows: DataFrame, also: Column | None = None) -> DataFrame:
-        """Store the rows of ``table`` that break a rule in quarantine, and return the others."""
+    tables = tables or LoadTables(spark, root)
+    silver = load_silver(spark, source_path, tables)
+
+    def load(
+        table: str,
+        incoming: Callable[[], DataFrame],
+        keyed: Callable[[DataFrame], DataFrame],
+        also: Column | None = None,
+        **dims: DataFrame,
+    ) -> DataFrame:
+        """Store the incoming rows that break a rule in quarantine, and the others, keyed and checked, in gold."""
+        if tables.finished("gold", table):
+            return tables.read("gold", table)
         rule = constraints.broken_rule(table, *calendar)
-        judged = rows.withColumn("broken_rule", rule if also is None else F.coalesce(also, rule)).checkpoint(eager=True)
-        write_layer(judged.filter("broken_rule IS NOT NULL"), root, "quarantine", table)
-        return judged.filter("broken_rule IS NULL").drop("broken_rule")
-
-    write_layer(dimensions.build_date_dimension(spark, *calendar), root, "gold", "dim_date", "append")
-
-    clients = dimensions.load_client_dimension(sound("dim_client", dimensions.cleanse_clients(silver["stg_client"])), None)
-    write_checked("dim_client", clients, root, calendar=calendar)
-    dim_client = read_layer(spark, root, "gold", "dim_client")
-
-    enrolled = dimensions.cleanse_products(silver["stg_product"])
-    versions = enrolled.groupBy("account_number").agg(F.count(F.lit(1)).alias("_versions"))
-    enrolled = enrolled.join(versions, "account_number")
+        judged = incoming().withColumn("broken_rule", rule if also is None else F.coalesce(also, rule)).checkpoint(eager=True)
+        tables.keep("quarantine", table, lambda: judged.filter("broken_rule IS NOT NULL"))
+        return write_checked(table, keyed(judged.filter("broken_rule IS NULL").drop("broken_rule")), tables, calendar, **dims)
+
+    def enrolled_versions() -> DataFrame:
+        enrolled = dimensions.cleanse_products(silver["stg_product"])
+        return enrolled.join(enrolled.groupBy("account_number").agg(F.count(F.lit(1)).alias("_versions")), "account_number")
+
+    def with_unknown(sound: DataFrame) -> DataFrame:
+        products = dimensions.load_product_dimension(sound.drop("_versions"), None)
+        return products.unionByName(dimensions.unknown_member(products, spark))
+
+    tables.keep("gold", "dim_date", lambda: dimensions.build_date_dimension(spark, *calendar))
+    dim_client = load(
+        "dim_client",
+        lambda: dimensions.cleanse_clients(silver["stg_client"]),
+        lambda sound: dimensions.load_client_dimension(sound, None),
+    )
     repeated = F.when(F.col("_versions") > 1, F.lit("uq_account_number_unique"))
-    products = dimensions.load_product_dimension(sound("dim_product", enrolled, repeated).drop("_versions"), None)
-    products = products.unionByName(dimensions.unknown_member(products, spark))
-    write_checked("dim_product", products, root, calendar=calendar)
-    dim_product = read_layer(spark, root, "gold", "dim_product")
+    dim_product = load("dim_product", enrolled_versions, with_unknown, repeated)
 
-    known = known_clients(dim_client, read_layer(spark, root, "quarantine", "dim_client"))
+    known = known_clients(dim_client, tables.read("quarantine", "dim_client"))
     of_refused = F.when(F.col("client_key") < 0, F.lit("client_quarantined"))
-    resolved = sound("fact_transaction", facts.resolve_transactions(silver["stg_transaction"], known, dim_product), of_refused)
-    write_checked(
-        "fact_transaction", facts.load_transactions(resolved, None), root, dim_client, dim_product, calendar
+    load(
+        "fact_transaction",
+        lambda: facts.resolve_transactions(silver["stg_transaction"], known, dim_product),
+        lambda sound: facts.load_transactions(sound, None),
+        of_refused,
+        dim_client=dim_client,
+        dim_product=dim_product,
     )
-    interactions = sound("fact_interaction", facts.resolve_interactions(silver["stg_interaction"], known), of_refused)
-    write_checked(
-        "fact_interaction", facts.load_interactions(interactions, None), root, dim_client, None, calendar
+    load(
+        "fact_interaction",
+        lambda: facts.resolve_interactions(silver["stg_interaction"], known),
+        lambda sound: facts.load_interactions(sound, None),
+        of_refused,
+        dim_client=dim_client,
     )
-    stored = _count_rows(spark, [({"table_name": t}, layer_path(root, "gold", t)) for t in GOLD_TABLES])
-    refused = _count_rows(spark, [({"table_name": t}, layer_path(root, "quarantine", t)) for t in GOLD_TABLES[1:]])
-    refused = refused.withColumnRenamed("row_count", "quarantined_rows")
+    stored = _count_rows({t: tables.read("gold", t) for t in GOLD_TABLES})
+    refused = _count_rows({t: tables.read("quarantine", t) for t in GOLD_TABLES[1:]}, "quarantined_rows")
     return stored.join(refused, "table_name", "left").fillna(0, "quarantined_rows")
 
 
-def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None when it is missing or no row was ever written; other faults are raised."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as fault:
-        if fault.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
+def written_tables(tables: ResumableTables) -> DataFrame:
+    """Row count of each bronze, silver and gold table of a resumable load, and the run that wrote it."""
+    published = tables.published().filter("layer != 'quarantine'").select("layer", "table_name", F.col("run").alias("written_by_run"))
+    counts = [
+        _count_rows({table: tables.read(layer, table)}).withColumn("layer", F.lit(layer))
+        for layer, table in tables.paths
+        if layer != "quarantine"
+    ]
+    return published.join(reduce(DataFrame.unionByName, counts), ["layer", "table_name"]).select(
+        "layer", "table_name", "row_count", "written_by_run"
+    )
 
 
 def verify_layers(spark: SparkSession, root: str) -> DataFrame:

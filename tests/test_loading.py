@@ -111,7 +111,7 @@ def test_repeated_enrollment_fails_the_checked_write(spark, scratch):
     )
     products_ = dimensions.load_product_dimension(dimensions.cleanse_products(staging.stage_products(raw)), None)
     with pytest.raises(constraints.ConstraintViolationError):
-        loads.write_checked("dim_product", products_, scratch)
+        loads.write_checked("dim_product", products_, loads.LoadTables(spark, scratch))
 
 
 def test_out_of_calendar_fact_date_is_a_violation(spark):
