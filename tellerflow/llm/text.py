@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _RANDOM = np.random.default_rng(20240607)
@@ -80,7 +80,7 @@ class SpanHasher:
 
     def __init__(self, data: np.ndarray, codes: np.ndarray = BYTE_CODES):
         if len(self._tables[0]) <= len(data):
-            size = max(len(data), 5 << 20)
+            size = max(len(data), SLICE_BYTES + (1 << 20))
             SpanHasher._tables = _powers(_BASE, size), _powers(_INVERSE, size)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(codes[data] * self._tables[0][: len(data)], dtype=np.uint64, out=self.sums[1:])
