@@ -35,7 +35,7 @@ def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_fit_packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token pieces with their places in sequences of 2048 tokens."""
     docs = read_table(spark, data_dir, "documents")
-    cut = packing.token_pieces(docs, vocabulary("byte_bpe_50k.tiktoken"))
+    cut = packing.token_pieces(docs, vocabulary("byte_bpe_50k.tiktoken"), special={"<|endoftext|>": 50256})
     sizes = cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(stored(sizes, "token_pieces"))
 

@@ -28,18 +28,22 @@ GROUP_PIECES = 30_000
 
 
 class ByteTokens:
-    """Byte-level tokenizer read from a file of merge ranks; each distinct word is encoded once."""
+    """Byte-level tokenizer read from a file of merge ranks; each distinct word is encoded once.
 
-    def __init__(self, ranks_file: str):
+    `special` gives strings that have an id of their own wherever a text holds them.
+    They must not contain spaces.
+    """
+
+    def __init__(self, ranks_file: str, special: tuple[tuple[str, int], ...] = ()):
         import tiktoken
 
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.tokenizer = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.tokenizer = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=dict(special))
         self.words = EncodedWords(self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self.tokenizer.encode_ordinary(w) for w in words.to_pylist()]
+        ids = [self.tokenizer.encode(w, allowed_special="all") for w in words.to_pylist()]
         starts = np.cumsum([0, *map(len, ids)])
         return np.fromiter((i for word in ids for i in word), np.int32, starts[-1]), starts
 
@@ -56,24 +60,26 @@ class ByteTokens:
 
 
 @lru_cache(maxsize=2)
-def load_tokens(ranks_file: str) -> ByteTokens:
+def load_tokens(ranks_file: str, special: tuple[tuple[str, int], ...] = ()) -> ByteTokens:
     """The tokenizer of a file, read once in each Python worker."""
-    return ByteTokens(ranks_file)
+    return ByteTokens(ranks_file, special)
 
 
-def token_pieces(docs: DataFrame, ranks_file: str, size: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks_file: str, size: int = 2048, end_id: int = 0, special: dict[str, int] | None = None) -> DataFrame:
     """Tokenise each text, end it with `end_id` and cut it into pieces of at most `size` tokens.
 
     Returns doc_id, piece (from 0), start (the document's tokens before it),
     length, and ids (unsigned 32-bit little-endian). Only the first piece of a
     document that is longer than `size` may be shorter than that. Null and empty
     texts give one piece that holds the end alone. Repeated rows are packed as
-    often as they occur. `ranks_file` must be readable on every executor.
+    often as they occur. `ranks_file` must be readable on every executor. Strings
+    in `special` become the id given there; without it they are ordinary text.
     """
+    own_ids = tuple((special or {}).items())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            ids, starts = load_tokens(ranks_file).encode(batch["text"])
+            ids, starts = load_tokens(ranks_file, own_ids).encode(batch["text"])
             ids = np.insert(ids, starts[1:], end_id).astype("<u4")
             starts = starts + np.arange(len(starts))
             total = np.diff(starts)

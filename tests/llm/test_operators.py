@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -45,6 +46,23 @@ def test_sequences_are_gapless_and_tight(lengths):
     assert len(set(sequence.tolist())) <= -(-sum(lengths) // 2048) + 1
 
 
+def test_token_pieces_equal_the_tokenizer(spark, scratch):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(jobs.vocabulary("byte_bpe_50k.json"))
+    # texts made up for the test
+    texts = [*ODD_TEXTS, "a  <|endoftext|> b<|endoftext|><|endoftext|>", "<|endoftext", "it's 12 o'clock\u00a0 now \n\n x", "one two " * 3000]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    expected = {}
+    for doc_id, text in enumerate(texts):
+        ids = library.encode(text or "", add_special_tokens=False).ids + [0]
+        first = len(ids) % 2048 or 2048
+        for piece, (a, b) in enumerate(zip([0, *range(first, len(ids), 2048)], range(first, len(ids) + 1, 2048))):
+            expected[doc_id, piece] = (a, b - a, zlib.crc32(np.array(ids[a:b], "<u4").tobytes()))
+    got = jobs.best_fit_packing_job(spark, scratch).collect()
+    assert {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in got} == expected
+
+
 def test_exact_dedup_over_two_batches(spark):
     index = exact_dedup.open_index(spark, "test_text_index", new_run_dir(spark, "test_index"), 4)
     first = spark.createDataFrame([(1, "A b"), (2, "a B"), (3, None), (4, ""), (5, "É"), (5, "É"), (None, "a b")], "doc_id long, text string")
