@@ -33,6 +33,9 @@ from tellerflow.operators.joins import join_counted
 COUNTERS = 1 << 20
 #: Larger groups are cut into blocks of about so many sets; a prefix tree holds two of them.
 BLOCK_SETS = 1000
+#: Bits that tell which texts the prefix trees need. More documents than that only
+#: mean that more texts are moved.
+FILTER_BITS = 1 << 26
 
 
 def shingles(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,6 +104,19 @@ def part_keys(values: np.ndarray, starts: np.ndarray, percent: int, counts: np.n
     return keys[order], np.searchsorted(rows[order], np.arange(len(sizes) + 1))
 
 
+def combine_keys(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys, each with one document only, and a new key for every two documents that this parts.
+
+    The same documents remain connected through shared keys, and a key that very
+    many documents have is sent on once for each slice of texts.
+    """
+    distinct, first, group = np.unique(keys, return_index=True, return_inverse=True)
+    parted = np.stack([ids, ids[first][group]], axis=1)
+    parted = np.unique(parted[parted[:, 0] != parted[:, 1]], axis=0)
+    fresh = mix(mix(parted[:, 0].astype(np.uint64)) + parted[:, 1].astype(np.uint64))
+    return np.concatenate([distinct, np.repeat(fresh, 2)]), np.concatenate([ids[first], parted.ravel()])
+
+
 def count_shingles(docs: DataFrame, words: int) -> np.ndarray:
     """How many documents have the shingles of each counter, over all documents."""
     block = 1 << 16
@@ -236,16 +252,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     counts = docs.sparkSession.sparkContext.broadcast(count_shingles(docs, words))
 
-    def parts(column: pa.Array) -> list[pa.Array]:
-        keys, starts = part_keys(*shingle_sets(column, words), percent, counts.value)
-        return [pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(keys.view(np.int64)))]
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            keys, starts = part_keys(*shingle_sets(batch["text"], words), percent, counts.value)
+            keys, ids = combine_keys(keys, np.repeat(batch["doc_id"].to_numpy(), np.diff(starts)))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids)], ["key", "doc_id"])
 
     sets = stored(add_columns(docs.select("doc_id", "text"), "text", "n_shingles long, key1 long, key2 long", summarise).drop("text"), "shingle_sets")
     usable = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
     leaders = stored(usable.groupBy("key1", "key2").agg(F.min("doc_id").alias("leader"), F.first("n_shingles").alias("n_shingles"), F.count("*").alias("n")), "distinct_sets")
-    keyed = add_columns(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), "text", "part_keys array<long>", parts)
+    keyed = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(parts, "key long, doc_id long")
     same = Window.partitionBy("key").orderBy("doc_id")
-    near = keyed.select(F.explode("part_keys").alias("key"), "doc_id").select("doc_id", F.first("doc_id").over(same).alias("other"))
+    near = keyed.select("doc_id", F.first("doc_id").over(same).alias("other"))
     candidates = connected_components(near.where("other != doc_id").distinct())
     groups = candidates.join(leaders.select(F.col("leader").alias("node"), "n_shingles"), "node")
     links = _verified(docs, stored(groups, "shingle_groups"), words, percent)
@@ -279,7 +297,7 @@ def _verified(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> D
         values, starts = shingle_sets(column, words)
         return [pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values.view(np.int64)))]
 
-    texts = docs.select("doc_id", "text").join(placed, F.col("doc_id") == F.col("node")).select("doc_id", "text", "trees")
+    texts = _likely(docs.select("doc_id", "text"), placed).join(placed, F.col("doc_id") == F.col("node")).select("doc_id", "text", "trees")
     members = add_columns(texts, "text", "shingles array<long>", sets).select(F.explode("trees").alias("tree"), "doc_id", "shingles")
     members = members.repartition("tree").sortWithinPartitions("tree", "doc_id")
 
@@ -296,6 +314,20 @@ def _verified(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> D
     return members.mapInArrow(join, "doc_id long, other long")
 
 
+def _likely(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """The documents whose doc_id may be a node of `placed`, so that few other texts are shuffled.
+
+    Each node sets one of FILTER_BITS bits. They are broadcast in rows of 4 KB, 8 MB
+    in all whatever the data. Documents that share a bit with a node pass too.
+    """
+    bit = lambda name: F.pmod(F.xxhash64(F.col(name).cast("long")), F.lit(FILTER_BITS)) + 1
+    marked = placed.groupBy(F.bitmap_bucket_number(bit("node")).alias("__bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit("node"))).alias("__bits"))
+    position = F.bitmap_bit_position(bit("doc_id")).cast("int")
+    byte = F.conv(F.hex(F.substring("__bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    met = docs.withColumn("__bucket", F.bitmap_bucket_number(bit("doc_id"))).join(F.broadcast(marked), "__bucket")
+    return met.where(F.getbit(byte, position % 8) == 1).select(*docs.columns)
+
+
 def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Rows with the same key together, from batches sorted by it."""
     held: list[pa.RecordBatch] = []

@@ -74,5 +74,34 @@ def test_prefix_tree_matches_comparison_of_all_sets():
         assert [got.index(c) for c in got] == expected
 
 
+def test_combined_keys_connect_the_same_documents():
+    pick = random.Random(2)
+    for _ in range(50):
+        pairs = [(pick.randrange(12), pick.randrange(8)) for _ in range(pick.randrange(30))]
+        keys, ids = np.array([k for k, _ in pairs], np.uint64), np.array([d for _, d in pairs], np.int64)
+        got_keys, got_ids = shingle_join.combine_keys(keys, ids)
+        assert connected(pairs) == connected(zip(got_keys.tolist(), got_ids.tolist()))
+        assert all((got_keys == k).sum() == 1 for k in set(keys.tolist()))
+
+
+def connected(pairs):
+    groups = {}
+    for key, doc_id in pairs:
+        groups.setdefault(key, set()).add(doc_id)
+    merged = []
+    for group in groups.values():
+        apart = [other for other in merged if not other & group]
+        merged = apart + [set().union(group, *[other for other in merged if other & group])]
+    return {frozenset(group) for group in merged}
+
+
+def test_filter_keeps_every_placed_document(spark, monkeypatch):
+    docs, placed = spark.range(5000).withColumnRenamed("id", "doc_id"), spark.range(0, 5000, 50).withColumnRenamed("id", "node")
+    for bits, most in ((1 << 26, 100), (1 << 10, 1000)):
+        monkeypatch.setattr(shingle_join, "FILTER_BITS", bits)
+        got = {r.doc_id for r in shingle_join._likely(docs, placed).collect()}
+        assert set(range(0, 5000, 50)) <= got and len(got) <= most
+
+
 def test_empty_table(spark):
     assert shingle_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
