@@ -78,12 +78,18 @@ def exact_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.add_batch(read_table(spark, data_dir, "documents").select("doc_id", "text"), new_text_index(spark)).drop("row")
 
 
+def new_slot_maps(spark: SparkSession) -> str:
+    """A table for versions of the slot map, in a fresh shared folder."""
+    folder = new_run_dir(spark, "slot_maps")
+    return sharding.open_maps(spark, f"slot_maps_{folder[-12:]}", folder)
+
+
 def sharding_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's shard of 24 with nearly equal bytes, and its place there."""
+    """Every document's shard of 24 with nearly equal bytes, and its place there, by the first version of a stored slot map."""
     text = F.coalesce("text", F.lit(""))
     sized = read_table(spark, data_dir, "documents").select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     records = stored(sized.withColumn("virtual_slot", sharding.virtual_slot("doc_id", "text_crc32")), "shard_records")
-    placed = sharding.place(records, sharding.slot_map(records, 24), ["doc_id", "text_crc32"])
+    placed = sharding.place(records, sharding.next_version(records, 24, new_slot_maps(spark)), ["doc_id", "text_crc32"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 
 

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 SLOTS = 4096
+MAP_COLUMNS = "version INT, virtual_slot INT, shard INT, bytes BIGINT, first_place BIGINT"
 
 
 def virtual_slot(*columns: str, slots: int = SLOTS) -> Column:
@@ -62,7 +63,9 @@ def slot_map(records: DataFrame, shards: int, earlier: DataFrame | None = None)
 
     Returns version, virtual_slot, shard, bytes and first_place (how many records
     of the shard stand in slots before this one): a row for each slot in use.
-    `earlier` holds the versions so far, the latest of which is edited.
+    `earlier` holds the versions so far, the latest of which is edited. Sizes that
+    are null count as 0. Repeated rows count as often as they occur. Without records
+    the version has no rows.
     """
     totals = {r["virtual_slot"]: r for r in records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()}
     sizes = {slot: r["bytes"] or 0 for slot, r in totals.items()}
@@ -75,15 +78,31 @@ def slot_map(records: DataFrame, shards: int, earlier: DataFrame | None = None)
     for slot in sorted(placed):
         rows.append((version, slot, placed[slot], sizes[slot], seen[placed[slot]]))
         seen[placed[slot]] += totals[slot]["n"]
-    return records.sparkSession.createDataFrame(rows, "version int, virtual_slot int, shard int, bytes long, first_place long")
+    return records.sparkSession.createDataFrame(rows, MAP_COLUMNS)
+
+
+def open_maps(spark: SparkSession, name: str, folder: str) -> str:
+    """Make the map versions in `folder` known to the session as table `name`, creating it if need be."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({MAP_COLUMNS}) USING parquet LOCATION '{folder}'")
+    return name
+
+
+def next_version(records: DataFrame, shards: int, maps: str) -> DataFrame:
+    """Edit the latest map in the table `maps` for these records, append the result as a new version and return it."""
+    edited = slot_map(records, shards, records.sparkSession.table(maps))
+    edited.coalesce(1).write.insertInto(maps)
+    return edited
 
 
 def place(records: DataFrame, placed: DataFrame, order: list[str]) -> DataFrame:
     """Add each record's shard and its place there, gapless from 0.
 
     Records are numbered within their virtual slot in the given order; the map,
-    of one row for each slot, is broadcast.
+    of one row for each slot, is broadcast. Columns named shard, place, first_place
+    or __within are replaced. Repeated rows get places of their own, nulls come first
+    in the order, and an empty table gives an empty result.
     """
+    records = records.drop("shard", "place", "first_place", "__within")
     within = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(*order)) - 1
     out = records.withColumn("__within", within).join(F.broadcast(placed.select("virtual_slot", "shard", "first_place")), "virtual_slot")
     return out.withColumn("place", F.col("first_place") + F.col("__within")).drop("first_place", "__within")

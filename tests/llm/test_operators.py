@@ -94,6 +94,29 @@ def test_rebalancing_moves_few_slots():
     assert sum(placed[s] != grown[s] for s in sizes) <= 60
 
 
+def test_second_map_version_moves_few_records(spark):
+    sized = spark.range(20000).select("id", (F.col("id") % 90 + 10).alias("size"), F.lit("x").alias("shard"), F.lit(1).alias("place"))
+    records = sized.withColumn("virtual_slot", sharding.virtual_slot("id"))
+    folder = new_run_dir(spark, "test_slot_maps")
+    found = []
+    for name, shards in (("first_slot_maps", 24), ("same_slot_maps", 25)):  # the second session finds the stored version
+        placed = sharding.place(records, sharding.next_version(records, shards, sharding.open_maps(spark, name, folder)), ["id"])
+        found.append(placed.toPandas().set_index("id").sort_index())
+    assert sorted(r.version for r in spark.table("same_slot_maps").select("version").distinct().collect()) == [1, 2]
+    before, after = found
+    assert (before["shard"] != after["shard"]).mean() < 0.06
+    for placed, shards in ((before, 24), (after, 25)):
+        load = placed.groupby("shard")["size"].sum()
+        assert len(load) == shards and load.max() <= 1.03 * load.mean()
+        assert all(sorted(rows) == list(range(len(rows))) for _, rows in placed.groupby("shard")["place"])
+
+
+def test_sharding_of_an_empty_table(spark):
+    records = spark.createDataFrame([], "id long, size long, virtual_slot int")
+    maps = sharding.open_maps(spark, "no_slot_maps", new_run_dir(spark, "test_slot_maps"))
+    assert sharding.place(records, sharding.next_version(records, 3, maps), ["id"]).count() == 0
+
+
 def test_url_rules(spark):
     rules = {"net/": "block", "example.net/en/": "allow"}
     urls = ["http://WWW.Example.NET/en/1?x#y", "https://a.net/", "https://a.net", "nothing", None, "x://internet/"]
