@@ -75,6 +75,25 @@ def _stretches(batch: pa.RecordBatch, length: int) -> dict[str, np.ndarray]:
     }
 
 
+def _known_copies(found: dict[str, np.ndarray]) -> dict[str, pa.Array]:
+    """Stretches of one slice, in which those equal to an earlier one have no content and their row as anchor.
+
+    They are copies whatever other slices hold. So they need not meet the others at
+    their anchor, and a passage that very many texts share sends few rows there.
+    """
+    anchor, content, doc_id, row, place = found.values()
+    order = np.lexsort((place, row, doc_id, content, anchor))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(anchor[order]) != 0) | (np.diff(content[order]) != 0)
+    first = np.empty_like(order)
+    first[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    copy = (row != row[first]) | (place != place[first])
+    left = pa.array(copy | (first == np.arange(len(first))))  # repeated rows are one document
+    columns = {**found, "anchor": np.where(copy, row, anchor), "doc_id": np.where(copy, 0, doc_id)}
+    arrays = {name: pa.array(values, pa.int64(), mask=copy if name == "content" else None) for name, values in columns.items()}
+    return {name: values.filter(left) for name, values in arrays.items()}
+
+
 class _Repeats:
     """Tells copies from first occurrences in rows sorted by anchor, content, doc_id, row and place.
 
@@ -189,11 +208,15 @@ def repeated_places(docs: DataFrame, length: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.int64()) for k, v in _stretches(batch, length).items()})
+            yield pa.RecordBatch.from_pydict(_known_copies(_stretches(batch, length)))
 
     def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeats = _Repeats()
         for batch in batches:
+            known = pc.is_null(batch["content"])
+            copies = batch.select(["anchor", "row", "place"]).filter(known)
+            yield pa.RecordBatch.from_arrays([*copies.columns, pa.array(np.ones(len(copies), bool))], ["anchor", "row", "place", "copy"])
+            batch = batch.filter(pc.invert(known))
             if batch.num_rows:
                 copies, open_ = repeats.take(batch.to_pandas())
                 yield pa.RecordBatch.from_pandas(pd.concat([copies.assign(copy=True), open_.assign(copy=False)]).drop(columns=["content", "doc_id"]), preserve_index=False)
