@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerflow.operators.ranking import with_global_rank
+
 
 def join_counted(rows: DataFrame, per_key: DataFrame, key: str, count: str) -> DataFrame:
     """Left join of ``rows`` with a table of one row per key, whose ``count`` says how many rows the key has.
@@ -17,3 +21,16 @@ def join_counted(rows: DataFrame, per_key: DataFrame, key: str, count: str) -> D
     frequent = F.broadcast(per_key.filter(F.col(count) * 1000 > total))
     others = rows.join(F.broadcast(frequent.select(key)), key, "left_anti").join(per_key, key, "left")
     return rows.join(frequent, key).unionByName(others)
+
+
+def unpaired(rows: DataFrame, others: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
+    """The ``rows`` left over when each is paired with one row of ``others`` equal in ``columns``.
+
+    NULL equals NULL. Among equal rows, those first by ``order`` are paired; it must tell them apart.
+    """
+    placed = with_global_rank(rows.withColumn("_same", F.struct(*columns)), ["_same", order], "_place")
+    pairs = others.groupBy(F.struct(*columns).alias("_same")).agg(F.count(F.lit(1)).alias("_pairs"))
+    groups = placed.groupBy("_same").agg(F.count(F.lit(1)).alias("_rows"), F.min("_place").alias("_first"))
+    surplus = groups.join(pairs, "_same", "left").fillna(0, "_pairs").filter(F.col("_pairs") < F.col("_rows")).checkpoint()
+    found = join_counted(placed, surplus, "_same", "_rows")
+    return found.filter(F.col("_place") - F.col("_first") >= F.col("_pairs")).select(*rows.columns)

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerflow.operators import constraints, dimensions, facts, history, identity, learning, profiling, relinking, staging
-from tellerflow.plans import analytics, loads, reconciliation, reporting
+from tellerflow.plans import analytics, loads, reconciliation, reloading, reporting
 from tellerflow.sources.extract import read_extract, read_increments
+from tellerflow.sources.months import MonthlyTable
 from tellerflow.sources.storage import new_run_dir, read_layer, read_table, table_path, write_layer
 from tellerflow.sources.tables import ResumableTables
 from tellerflow.streaming import increments
@@ -491,6 +492,24 @@ def relink_unknown_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame
     return handled.select(*relinking.RELINK_COLUMNS)
 
 
+def reload_changed_months_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both fact tables by month, then bring the months that differ from the extract in line with it."""
+    root, extract = new_run_dir(spark, "reload_changed_months"), _extract(spark, data_dir)
+    dims = {t: _t(spark, data_dir, t) for t in ("dim_client", "dim_product")}
+    sources = {
+        "fact_transaction": facts.resolve_transactions(staging.stage_transactions(extract), **dims),
+        "fact_interaction": facts.resolve_interactions(staging.stage_interactions(extract), dims["dim_client"]),
+    }
+
+    def reload(table: str) -> DataFrame:
+        loaded = _t(spark, data_dir, table)
+        stored = MonthlyTable(spark, root, table, loaded.schema)
+        stored.write(loaded)
+        return reloading.reload_changed_months(table, stored, reloading.in_calendar(sources[table]), **dims)
+
+    return reload("fact_transaction").unionByName(reload("fact_interaction"))
+
+
 def monthly_account_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = reporting.monthly_account_snapshot(_t(spark, data_dir, "fact_transaction"), _t(spark, data_dir, "dim_product"))
     return _stored(snapshot, "monthly_account_snapshot", "reports", "monthly_account_snapshot")
