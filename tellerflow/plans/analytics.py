@@ -12,6 +12,7 @@ clock. It enters each plan as a scalar subquery.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -428,23 +429,30 @@ def monthly_retention(fact_transaction: DataFrame) -> DataFrame:
     ).orderBy("activity_month")
 
 
-def transaction_spikes(fact_transaction: DataFrame, dim_product: DataFrame, factor: int = 3) -> DataFrame:
-    """Transactions at least ``factor`` times their account's mean absolute amount.
+def unusual_transactions(
+    fact_transaction: DataFrame, dim_product: DataFrame, factor: int = 3, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Facts of at least ``factor`` times their account's mean absolute amount, with the account's count and sum.
 
     The account mean comes from an aggregate joined back on the account key, in a
     way that never puts all rows of a busy account into one task.
     """
     ensure_checkpoint_dir(fact_transaction.sparkSession)
-    facts = fact_transaction.filter(F.col("amount").isNotNull()).select("product_key", "date_key", "amount")
+    facts = fact_transaction.filter(F.col("amount").isNotNull()).select("product_key", "date_key", "amount", *keep)
     stats = (
         facts.groupBy("product_key")
         .agg(F.count(F.lit(1)).alias("_n"), F.sum(F.abs("amount")).alias("_abs_sum"))
         .join(real_accounts(dim_product).select("product_key", "account_number"), "product_key", "left")
         .checkpoint()  # the join reads it several times
     )
-    flagged = join_counted(facts, stats, "product_key", "_n").filter(
+    return join_counted(facts, stats, "product_key", "_n").filter(
         F.col("account_number").isNotNull() & (F.abs("amount") * F.col("_n") >= F.lit(factor) * F.col("_abs_sum"))
     )
+
+
+def transaction_spikes(fact_transaction: DataFrame, dim_product: DataFrame, factor: int = 3) -> DataFrame:
+    """Unusual transactions, each compared with its account's mean."""
+    flagged = unusual_transactions(fact_transaction, dim_product, factor)
     return flagged.select(
         "account_number",
         key_to_date("date_key").alias("transaction_date"),

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerflow.operators import constraints, dimensions, facts, history, identity, learning, profiling, relinking, staging
-from tellerflow.plans import analytics, loads, reconciliation, reloading, reporting
+from tellerflow.operators import constraints, dimensions, facts, history, identity, learning, merging, profiling, relinking, staging
+from tellerflow.plans import analytics, answers, evidence, loads, reconciliation, reloading, reporting
 from tellerflow.sources.extract import read_extract, read_increments
 from tellerflow.sources.months import MonthlyTable
 from tellerflow.sources.storage import new_run_dir, read_layer, read_table, table_path, write_layer
@@ -510,6 +510,40 @@ def reload_changed_months_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reload("fact_transaction").unionByName(reload("fact_interaction"))
 
 
+def merge_duplicate_clients_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the warehouse with one client for each person, and what each removed client number became."""
+    dim_client, root = _t(spark, data_dir, "dim_client"), new_run_dir(spark, "merge_duplicate_clients")
+    clusters = identity.identity_clusters(dim_client).select("client_number", "cluster_id").checkpoint()
+    people = merging.merged_people(dim_client, clusters).checkpoint()
+    moves = merging.client_moves(dim_client, clusters, people).checkpoint()
+
+    def keep(table: str, rows: DataFrame, **dims: DataFrame) -> DataFrame:
+        rows = rows.checkpoint()
+        constraints.assert_valid(table, constraints.key_checks(table, rows, **dims))
+        write_layer(rows, root, "gold", table, "append")
+        return read_layer(spark, root, "gold", table)
+
+    clients = keep("dim_client", merging.merged_dimension(dim_client, moves, people))
+    write_layer(moves.filter("client_key <> survivor_key"), root, "repair", "merged_clients", "append")
+    moved = merging.moved_facts(_t(spark, data_dir, "fact_transaction"), moves).drop("survivor_key")
+    transactions = keep("fact_transaction", moved, dim_client=clients)
+    moved = merging.moved_facts(_t(spark, data_dir, "fact_interaction"), moves)
+    merged = merging.merged_interactions(moved).checkpoint()
+    keep("fact_interaction", merging.all_interactions(moved, merged), dim_client=clients)
+    return merging.merge_report(people, transactions, merged)
+
+
+def fraud_evidence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = ("fact_transaction", "dim_product", "dim_client", "fact_interaction", "fraud_labels")
+    return evidence.fraud_evidence(*[_t(spark, data_dir, t) for t in tables])
+
+
+def answer_business_questions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every business question answered in one run, with all figures in one stored report."""
+    tables = {t: _t(spark, data_dir, t) for t in ("dim_client", "dim_product", "fact_transaction", "fact_interaction")}
+    return answers.answer_business_questions(tables, new_run_dir(spark, "answer_business_questions"))
+
+
 def monthly_account_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = reporting.monthly_account_snapshot(_t(spark, data_dir, "fact_transaction"), _t(spark, data_dir, "dim_product"))
     return _stored(snapshot, "monthly_account_snapshot", "reports", "monthly_account_snapshot")

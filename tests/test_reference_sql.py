@@ -20,6 +20,7 @@ TABLES = (
     "dim_product",
     "fact_transaction",
     "fact_interaction",
+    "fraud_labels",
 )
 
 
