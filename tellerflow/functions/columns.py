@@ -89,6 +89,11 @@ def key_to_date(k: Column | str) -> Column:
     return F.try_to_date(F.lpad(col_of(k).cast("string"), 8, "0"), "yyyyMMdd")
 
 
+def month_of(k: Column | str = "date_key") -> Column:
+    """The first day of the month of a date key."""
+    return F.trunc(key_to_date(k), "month")
+
+
 def key_year(k: Column | str) -> Column:
     return (col_of(k) / 10000).cast("int")
 

@@ -28,7 +28,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerflow.functions.columns import ENROLLMENT, INTERACTION, TRANSACTION, event_kind
+from tellerflow.functions.columns import ENROLLMENT, INTERACTION, TRANSACTION, event_kind, month_of
 from tellerflow.operators import constraints, dimensions, facts, screening, staging
 from tellerflow.operators.dimensions import (
     CALENDAR_END,
@@ -225,7 +225,11 @@ def screened_rows(spark: SparkSession, root: str, passed: bool) -> DataFrame:
 
 @dataclass
 class Warehouse:
-    """A stored warehouse (read-only base tables) plus the additions of incremental loads."""
+    """A stored warehouse (read-only base tables) plus the additions of incremental loads.
+
+    Fact tables may come from a ``MonthlyTable``, with its ``month`` column; a delivery is
+    then compared with the facts of its own months only.
+    """
 
     spark: SparkSession
     dim_client: DataFrame
@@ -258,7 +262,10 @@ class Warehouse:
         done = self.completed().select("batch_number", "load_id")
         if before is not None:
             done = done.filter(F.col("batch_number") < before)
-        return base.unionByName(added.join(done, ["batch_number", "load_id"], "left_semi").select(*base.columns))
+        added = added.join(done, ["batch_number", "load_id"], "left_semi")
+        if "month" in base.columns:
+            added = added.withColumn("month", month_of())
+        return base.unionByName(added.select(*base.columns))
 
 
 BATCH_REPORT_COLUMNS = (

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerflow.functions.columns import month_of
 from tellerflow.operators import constraints
 from tellerflow.operators.dimensions import CALENDAR_END, CALENDAR_START, assign_surrogate_keys
 from tellerflow.operators.joins import unpaired
-from tellerflow.sources.months import MonthlyTable, month_of
+from tellerflow.sources.months import MonthlyTable
 from tellerflow.sources.storage import ensure_checkpoint_dir
 from tellerflow.sources.tables import row_hash
 

@@ -10,22 +10,17 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from tellerflow.functions.columns import key_to_date
+from tellerflow.functions.columns import month_of
 from tellerflow.sources.storage import layer_path
 from tellerflow.sources.tables import stored_table
 
 NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  # the folder name that Spark gives to NULL
 
 
-def month_of(date_key: str = "date_key") -> Column:
-    """The first day of the month of a date key."""
-    return F.trunc(key_to_date(date_key), "month")
-
-
 class MonthlyTable:
     """One fact table under ``root``; ``schema`` names its columns, without ``month``."""
 

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tellerflow.functions.columns import TRANSACTION, clean, event_kind, valid_date, valid_money
+from tellerflow.operators import facts
 from tellerflow.plans import loads
 from tellerflow.sources.extract import read_increments
+from tellerflow.sources.months import MonthlyTable
 from tellerflow.sources.storage import read_table
 from tellerflow.streaming import increments as streams
 
+from .builders import transactions
 from .conftest import data_root
 
 SMALL = "sf0.001"
@@ -126,3 +131,36 @@ def test_late_rows_match_batch(spark, scratch):
     )
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     assert spark.read.parquet(f"{root}/late_rows").count() == inc.filter(late).count()
+
+
+def test_facts_stored_by_month_load_alike(spark, scratch):
+    flat, monthly = _warehouse(spark, f"{scratch}/flat"), _warehouse(spark, f"{scratch}/monthly")
+    for name in ("fact_transaction", "fact_interaction"):
+        stored = MonthlyTable(spark, f"{scratch}/base", name, getattr(monthly, name).schema)
+        stored.write(getattr(monthly, name))
+        setattr(monthly, name, stored.read())
+    reports = [
+        sorted(map(tuple, loads.load_increment(wh, _deliveries(spark), deliveries_per_step=30).collect()))
+        for wh in (flat, monthly)
+    ]
+    assert reports[0] == reports[1]
+    for name in ("fact_transaction", "fact_interaction"):
+        monthly_rows = monthly.current(name).drop("month")
+        assert monthly_rows.exceptAll(flat.current(name)).count() == 0
+        assert monthly_rows.count() == flat.current(name).count()
+
+
+def test_a_delivery_reads_only_its_months(spark, scratch):
+    """Files of other months are made unreadable for the test, so reading them would fail."""
+    rows = [(k, 1, 1, day, "Deposit", "ATM", 5) for k, day in enumerate((20240110, 20240210, 20240310))]
+    stored = MonthlyTable(spark, scratch, "fact_transaction", transactions(spark, rows).schema)
+    stored.write(transactions(spark, rows))
+    for month in ("2024-01-01", "2024-03-01"):
+        for file in Path(stored.path.removeprefix("file:")).glob(f"*/month={month}/*.parquet"):
+            file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+            file.write_bytes(b"not a table" * 100)
+    delivered = transactions(spark, [(0, 1, 1, 20240210, "Deposit", "ATM", 5), (0, 1, 1, 20240211, "Deposit", "ATM", 5)])
+    unseen = facts.unseen_transactions(delivered.drop("transaction_key"), stored.read())
+    assert [r.date_key for r in unseen.collect()] == [20240211]
+    with pytest.raises(Exception, match="(?i)parquet"):
+        stored.read().collect()
