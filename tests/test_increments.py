@@ -133,6 +133,14 @@ def test_late_rows_match_batch(spark, scratch):
     assert spark.read.parquet(f"{root}/late_rows").count() == inc.filter(late).count()
 
 
+def test_waiting_files_are_loaded_together(spark, scratch):
+    _deliveries(spark).filter("batch_number <= 2").repartition(3).write.parquet(f"{scratch}/files")
+    wh = _warehouse(spark, f"{scratch}/wh")
+    streams.stream_increments(spark, f"{scratch}/files", wh)
+    assert spark.read.parquet(f"{wh.root}/bronze/extract_increments").select("epoch").distinct().count() == 1
+    assert spark.read.parquet(wh.batches_path).count() == 2
+
+
 def test_facts_stored_by_month_load_alike(spark, scratch):
     flat, monthly = _warehouse(spark, f"{scratch}/flat"), _warehouse(spark, f"{scratch}/monthly")
     for name in ("fact_transaction", "fact_interaction"):
