@@ -141,6 +141,12 @@ def test_waiting_files_are_loaded_together(spark, scratch):
     assert spark.read.parquet(wh.batches_path).count() == 2
 
 
+def test_waiting_files_form_one_micro_batch(spark, scratch):
+    _deliveries(spark).repartition(6).write.parquet(f"{scratch}/files")
+    streams.stream_late_rows(spark, f"{scratch}/files", f"{scratch}/late")
+    assert spark.read.parquet(f"{scratch}/late/batch_counts").select("epoch").distinct().count() == 1
+
+
 def test_facts_stored_by_month_load_alike(spark, scratch):
     flat, monthly = _warehouse(spark, f"{scratch}/flat"), _warehouse(spark, f"{scratch}/monthly")
     for name in ("fact_transaction", "fact_interaction"):
