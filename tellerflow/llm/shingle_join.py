@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 from tellerflow.llm.storage import stored
 from tellerflow.llm.text import LOWER_BYTE_CODES, SpanHasher, add_columns, gather_runs, mix, slices, text_bytes, windows_hash, word_spans
 from tellerflow.operators.components import connected_components
-from tellerflow.operators.joins import join_counted
+from tellerflow.operators.joins import join_counted, possible_matches
 
 #: Counters of how many documents have a shingle, shared by shingles with the same
 #: remainder. They only say what parts leave out, so their number affects speed alone.
@@ -315,17 +315,9 @@ def _verified(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> D
 
 
 def _likely(docs: DataFrame, placed: DataFrame) -> DataFrame:
-    """The documents whose doc_id may be a node of `placed`, so that few other texts are shuffled.
-
-    Each node sets one of FILTER_BITS bits. They are broadcast in rows of 4 KB, 8 MB
-    in all whatever the data. Documents that share a bit with a node pass too.
-    """
-    bit = lambda name: F.pmod(F.xxhash64(F.col(name).cast("long")), F.lit(FILTER_BITS)) + 1
-    marked = placed.groupBy(F.bitmap_bucket_number(bit("node")).alias("__bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit("node"))).alias("__bits"))
-    position = F.bitmap_bit_position(bit("doc_id")).cast("int")
-    byte = F.conv(F.hex(F.substring("__bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    met = docs.withColumn("__bucket", F.bitmap_bucket_number(bit("doc_id"))).join(F.broadcast(marked), "__bucket")
-    return met.where(F.getbit(byte, position % 8) == 1).select(*docs.columns)
+    """The documents whose doc_id may be a node of `placed`, so that few other texts are shuffled."""
+    hashed = lambda name: F.xxhash64(F.col(name).cast("long"))
+    return possible_matches(docs, hashed("doc_id"), placed.select(hashed("node")), FILTER_BITS)
 
 
 def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
