@@ -16,7 +16,7 @@ from tellerflow.sources.months import MonthlyTable
 from tellerflow.sources.storage import read_table
 from tellerflow.streaming import increments as streams
 
-from .builders import transactions
+from .builders import clients, extract, interactions, products, transactions
 from .conftest import data_root
 
 SMALL = "sf0.001"
@@ -133,16 +133,25 @@ def test_late_rows_match_batch(spark, scratch):
     assert spark.read.parquet(f"{root}/late_rows").count() == inc.filter(late).count()
 
 
+def _made_up_deliveries(spark, folder):
+    """Two deliveries of made-up transactions, in three files that each hold rows of both."""
+    event = {"client_number": "C1", "event_type": "Transaction", "event_date": "2025-01-05", "transaction_type": "Fee", "channel": "ATM"}
+    rows = extract(spark, [event | {"amount": str(k)} for k in range(12)])
+    delivered = rows.withColumn("batch_number", (F.col("amount").cast("int") % 2 + 1)).withColumn("received_at", F.lit("2025-02-01").cast("timestamp"))
+    for k in range(3):
+        delivered.filter(F.floor(F.col("amount").cast("int") / 4) == k).coalesce(1).write.mode("append").parquet(folder)
+
+
 def test_waiting_files_are_loaded_together(spark, scratch):
-    _deliveries(spark).filter("batch_number <= 2").repartition(3).write.parquet(f"{scratch}/files")
-    wh = _warehouse(spark, f"{scratch}/wh")
-    streams.stream_increments(spark, f"{scratch}/files", wh)
-    assert spark.read.parquet(f"{wh.root}/bronze/extract_increments").select("epoch").distinct().count() == 1
+    _made_up_deliveries(spark, f"{scratch}/files")
+    base = clients(spark, [(1, "C1")]), products(spark, [(1, "UNKNOWN", None, None, None, None, None)]), transactions(spark, []), interactions(spark, [])
+    wh = loads.Warehouse(spark, *base, f"{scratch}/wh")
+    assert streams.stream_increments(spark, f"{scratch}/files", wh).count() == 12
     assert spark.read.parquet(wh.batches_path).count() == 2
 
 
 def test_waiting_files_form_one_micro_batch(spark, scratch):
-    _deliveries(spark).repartition(6).write.parquet(f"{scratch}/files")
+    _made_up_deliveries(spark, f"{scratch}/files")
     streams.stream_late_rows(spark, f"{scratch}/files", f"{scratch}/late")
     assert spark.read.parquet(f"{scratch}/late/batch_counts").select("epoch").distinct().count() == 1
 
