@@ -1,10 +1,10 @@
 """Near-duplicate documents by an exact Jaccard join on word shingles.
 
-Sets that are similar enough differ in few shingles. Cut both into more parts than
-that, by the shingles' hashes, and one part at least is equal. Documents with an
-equal part form a group, and the sets of a group go into a prefix tree. A traversal
-shares the overlap of common beginnings, and leaves a subtree once the shingles that
-remain cannot bring it to the threshold.
+Sets that are similar enough differ in few shingles, so they share several of their
+rarest ones. Documents that do are candidates, and those that candidates connect form a
+group. The sets of a group go into a prefix tree. A traversal shares the overlap of
+common beginnings, and leaves a subtree once the shingles that remain cannot bring it
+to the threshold.
 
 Documents with equal sets are joined once. Links are reported as components; a
 document that a traversal has already put into the largest component needs no
@@ -29,8 +29,10 @@ from tellerflow.operators.components import connected_components
 from tellerflow.operators.joins import join_counted, possible_matches
 
 #: Counters of how many documents have a shingle, shared by shingles with the same
-#: remainder. They only say what parts leave out, so their number affects speed alone.
+#: remainder. They only say which shingles count as rare, so their number affects speed alone.
 COUNTERS = 1 << 20
+#: Documents that share a rare shingle are compared pair by pair, unless there are more of them.
+PAIRED = 16
 #: Larger groups are cut into blocks of about so many sets; a prefix tree holds two of them.
 BLOCK_SETS = 1000
 #: Bits that tell which texts the prefix trees need. More documents than that only
@@ -65,43 +67,19 @@ def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return values[new], np.searchsorted(rows[new], np.arange(len(column) + 1))
 
 
-def part_keys(values: np.ndarray, starts: np.ndarray, percent: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of which two sets that may link share one at least, and where each set's begin.
+def rare_keys(values: np.ndarray, starts: np.ndarray, percent: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of each set as its keys, and where each set's begin.
 
-    Sets fall into levels by size, so wide that sets which may link are on the same
-    level or on neighbouring ones. A set is cut for its own level and for the next.
-    A level has more parts than two of its sets can differ in. The surplus covers
-    empty parts, which have no key. If two sets are equal in empty parts alone, they
-    both have too many of those; such sets get keys for their lowest shingles too,
-    as many as make sure that similar sets share one.
-
-    Frequent shingles are left out of the parts, or a passage that many documents
-    share would group them. Sets do not differ in more shingles for that.
+    Two similar sets share at least `percent` % of the shingles of either. Take the one
+    whose keys end first in the order of rarity: it leaves out fewer than that, by more
+    than a twentieth. So the two have more than a twentieth of `percent` % as common keys.
     """
-    sizes, whole, begin = np.diff(starts), values, starts
-    values, starts = without_frequent(values, starts, counts)
-    width = np.log(100 / percent) * 1.001
-    own = np.floor(np.log(np.maximum(sizes, 1)) / width)
-    rows, keys = [], []
-    for level in (own, own + 1):
-        differ = np.floor(2 * np.exp((level + 1) * width) * (100 - percent) / (100 + percent)).astype(np.int64)
-        parts = differ + 4 + differ // 7
-        row = np.repeat(np.arange(len(sizes)), np.diff(starts))
-        part = ((values >> np.uint64(32)) * parts[row].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        new = np.ones(len(row), bool)
-        new[1:] = (row[1:] != row[:-1]) | (part[1:] != part[:-1])
-        first = np.flatnonzero(new)
-        place = mix(mix(level[row[first]].astype(np.uint64)) + part[first].astype(np.uint64))
-        rows.append(row[first])
-        keys.append(mix(place + (np.add.reduceat(mix(values), first) if len(first) else place)))
-        filled = np.bincount(row[first], minlength=len(sizes))
-        for k in np.flatnonzero((sizes > 0) & (filled <= differ)):
-            lowest = whole[begin[k] : begin[k + 1] - -(-sizes[k] * percent // 100) + 1]
-            rows.append(np.full(len(lowest), k))
-            keys.append(mix(mix(level[k : k + 1].astype(np.uint64)) + lowest))
-    rows, keys = np.concatenate(rows), np.concatenate(keys)
-    order = np.argsort(rows, kind="stable")
-    return keys[order], np.searchsorted(rows[order], np.arange(len(sizes) + 1))
+    sizes = np.diff(starts)
+    many = np.minimum(sizes, sizes - -(-sizes * percent // 100) + 1 + sizes * percent // 2000)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.argsort(row << 40 | counts[values % np.uint64(COUNTERS)], kind="stable")
+    rare = np.arange(len(values)) - starts[row] < many[row]
+    return values[order][rare], np.concatenate([[0], np.cumsum(many)])
 
 
 def combine_keys(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,12 +122,6 @@ def count_shingles(docs: DataFrame, words: int) -> np.ndarray:
     return counts.ravel()
 
 
-def without_frequent(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sets without the shingles whose counter stands far above the mean."""
-    rare = counts[values % np.uint64(COUNTERS)] <= 3 * counts.mean() + 20
-    return values[rare], np.concatenate([[0], np.cumsum(rare)])[starts]
-
-
 class PrefixTree:
     """Sorted sets in a tree that stores common beginnings once.
 
@@ -250,21 +222,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         equal = [(s[starts[1:]] - s[starts[:-1]]).view(np.int64) for s in sums]
         return [pa.array(np.diff(starts)), *map(pa.array, equal)]
 
-    counts = docs.sparkSession.sparkContext.broadcast(count_shingles(docs, words))
-
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            keys, starts = part_keys(*shingle_sets(batch["text"], words), percent, counts.value)
-            keys, ids = combine_keys(keys, np.repeat(batch["doc_id"].to_numpy(), np.diff(starts)))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids)], ["key", "doc_id"])
-
     sets = stored(add_columns(docs.select("doc_id", "text"), "text", "n_shingles long, key1 long, key2 long", summarise).drop("text"), "shingle_sets")
     usable = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
     leaders = stored(usable.groupBy("key1", "key2").agg(F.min("doc_id").alias("leader"), F.first("n_shingles").alias("n_shingles"), F.count("*").alias("n")), "distinct_sets")
-    keyed = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(parts, "key long, doc_id long")
-    same = Window.partitionBy("key").orderBy("doc_id")
-    near = keyed.select("doc_id", F.first("doc_id").over(same).alias("other"))
-    candidates = connected_components(near.where("other != doc_id").distinct())
+    distinct = _likely(docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text"), leaders.select(F.col("leader").alias("node")))
+    candidates = connected_components(_candidates(distinct, count_shingles(docs, words), words, percent))
     groups = candidates.join(leaders.select(F.col("leader").alias("node"), "n_shingles"), "node")
     links = _verified(docs, stored(groups, "shingle_groups"), words, percent)
     copies = _copies(usable, leaders)
@@ -272,6 +234,42 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     return sets.join(joined, sets["doc_id"] == joined["node"], "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def _candidates(docs: DataFrame, counts: np.ndarray, words: int, percent: int) -> DataFrame:
+    """Pairs of documents that connect all similar ones, and few others.
+
+    Two documents are a pair if their sizes allow it and they share enough keys. A key
+    that more than PAIRED documents have connects them all without that, by a pair of
+    each with the first. Rows of such a key that a slice has already connected have size 0.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            values, starts = shingle_sets(batch["text"], words)
+            found, first = rare_keys(values, starts, percent, shared.value)
+            ids, sizes = (np.repeat(column, np.diff(first)) for column in (batch["doc_id"].to_numpy(), np.diff(starts)))
+            _, group, many = np.unique(found, return_inverse=True, return_counts=True)
+            frequent = many[group] > PAIRED
+            joined, joined_ids = combine_keys(found[frequent], ids[frequent])
+            columns = [found[~frequent], joined], [ids[~frequent], joined_ids], [sizes[~frequent], np.zeros(len(joined), np.int64)]
+            key, doc_id, size = map(np.concatenate, columns)
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc_id), pa.array(size)], ["key", "doc_id", "size"])
+
+    same = Window.partitionBy("key").orderBy("doc_id")
+    every, before = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing), same.rowsBetween(-PAIRED, -1)
+    met = docs.mapInArrow(keys, "key long, doc_id long, size long").select(
+        "*", F.count("*").over(every).alias("n"), F.min("size").over(every).alias("least"), F.first("doc_id").over(every).alias("first")
+    )
+    to_first = F.array(F.struct(F.col("first").alias("doc_id"), F.lit(0).cast("long").alias("size")))
+    others = F.when((F.col("n") > PAIRED) | (F.col("least") == 0), to_first).otherwise(F.collect_list(F.struct("doc_id", "size")).over(before))
+    pairs = met.where("n > 1").select("doc_id", "size", others.alias("others")).select("doc_id", "size", F.explode("others").alias("other"))
+    small, large = F.least("size", "other.size"), F.greatest("size", "other.size")
+    fitting = pairs.where((F.col("doc_id") != F.col("other.doc_id")) & ((small == 0) | (100 * small >= percent * large)))
+    ends = F.least("doc_id", "other.doc_id").alias("doc_id"), F.greatest("doc_id", "other.doc_id").alias("other")
+    common = fitting.select(*ends, small.alias("size")).groupBy("doc_id", "other").agg(F.count("*").alias("n"), F.min("size").alias("size"))
+    return common.where(F.col("n") * 2000 > F.col("size") * percent).select("doc_id", "other")
+
+
 def _copies(sets: DataFrame, leaders: DataFrame) -> DataFrame:
     """A link from each document to the smallest one with an equal set."""
     shared = leaders.where("n > 1").select("key1", "key2", "leader")

@@ -59,6 +59,34 @@ def test_large_groups_are_cut_into_blocks(spark, monkeypatch):
     assert {tuple(r) for r in shingle_join.near_duplicates(docs, 4, 85).collect()} == brute_force(rows, 4, 85)
 
 
+def test_unrelated_texts_stay_out_of_large_groups(spark, monkeypatch):
+    """Made-up texts that have some shingles in common by chance, and one copy of each with a changed word."""
+    pick, sizes = random.Random(7), []
+    rows = []
+    for _ in range(400):
+        text = pick.choices([f"w{k}" for k in range(60)], k=60)
+        rows += [" ".join(text), " ".join([*text[:-1], "changed"])]
+    verified = shingle_join._verified
+
+    def measured(docs, groups, *limits):
+        sizes.extend(r["count"] for r in groups.groupBy("component").count().collect())
+        return verified(docs, groups, *limits)
+
+    monkeypatch.setattr(shingle_join, "_verified", measured)
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in shingle_join.near_duplicates(docs, 2, 80).collect()}
+    assert got == {k: k - k % 2 for k in range(800)}
+    assert max(sizes) <= 4
+
+
+def test_frequent_keys_connect_within_slices(spark, monkeypatch):
+    for paired in (1, 3):
+        monkeypatch.setattr(shingle_join, "PAIRED", paired)
+        rows = made_up_texts(seed=paired)
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        assert {tuple(r) for r in shingle_join.near_duplicates(docs, 4, 85).collect()} == brute_force(rows, 4, 85)
+
+
 def test_prefix_tree_matches_comparison_of_all_sets():
     pick = random.Random(1)
     for _ in range(100):
