@@ -31,13 +31,17 @@ from tellerflow.operators.joins import join_counted, possible_matches
 #: Counters of how many documents have a shingle, shared by shingles with the same
 #: remainder. They only say which shingles count as rare, so their number affects speed alone.
 COUNTERS = 1 << 20
-#: Documents that share a rare shingle are compared pair by pair, unless there are more of them.
+#: Documents that share a key are compared pair by pair, unless there are more of them.
 PAIRED = 16
+#: Similar sets share so many keys at least, unless they have fewer shingles in common.
+COMMON_KEYS = 4
 #: Larger groups are cut into blocks of about so many sets; a prefix tree holds two of them.
 BLOCK_SETS = 1000
 #: Bits that tell which texts the prefix trees need. More documents than that only
 #: mean that more texts are moved.
 FILTER_BITS = 1 << 26
+#: Spark's bitmap functions make bitmaps of so many bytes.
+BUCKET_BYTES = 4096
 
 
 def shingles(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,21 +71,45 @@ def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return values[new], np.searchsorted(rows[new], np.arange(len(column) + 1))
 
 
+def common_keys(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many keys a set of each size shares at least with a similar one that is not smaller."""
+    return np.minimum(-(-sizes * percent // 100), np.maximum(COMMON_KEYS, 1 + sizes * percent // 2000))
+
+
+def enough_rare(common: np.ndarray) -> np.ndarray:
+    """How many rare keys two sets have to share at least to be candidates, if the other common ones may be frequent."""
+    return np.maximum(1, common // 2)
+
+
 def rare_keys(values: np.ndarray, starts: np.ndarray, percent: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rarest shingles of each set as its keys, and where each set's begin.
 
     Two similar sets share at least `percent` % of the shingles of either. Take the one
-    whose keys end first in the order of rarity: it leaves out fewer than that, by more
-    than a twentieth. So the two have more than a twentieth of `percent` % as common keys.
+    whose keys end first in the order of rarity: it leaves out fewer than that, by
+    `common_keys`. So the two have at least so many common keys.
     """
     sizes = np.diff(starts)
-    many = np.minimum(sizes, sizes - -(-sizes * percent // 100) + 1 + sizes * percent // 2000)
+    many = sizes - -(-sizes * percent // 100) + common_keys(sizes, percent)
     row = np.repeat(np.arange(len(sizes)), sizes)
     order = np.argsort(row << 40 | counts[values % np.uint64(COUNTERS)], kind="stable")
     rare = np.arange(len(values)) - starts[row] < many[row]
     return values[order][rare], np.concatenate([[0], np.cumsum(many)])
 
 
+def linking_keys(frequent: np.ndarray, starts: np.ndarray, percent: int, sizes: np.ndarray) -> np.ndarray:
+    """Which of the frequent keys have to connect the sets that share them.
+
+    Similar sets without enough rare keys in common share several frequent ones. The
+    first of these, in the order of rarity, has all the others after it in both sets.
+    So the last frequent keys of a set need not connect it, nor any if it has few.
+    """
+    common = common_keys(-(-sizes * percent // 100), percent)  # of the smallest similar set
+    row = np.repeat(np.arange(len(sizes)), np.diff(starts))
+    passed = np.concatenate([[0], np.cumsum(frequent)])
+    after = passed[starts[1:]][row] - passed[1:]
+    return frequent & (after >= (common - enough_rare(common))[row])
+
+
 def combine_keys(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The keys, each with one document only, and a new key for every two documents that this parts.
 
@@ -237,37 +265,69 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def _candidates(docs: DataFrame, counts: np.ndarray, words: int, percent: int) -> DataFrame:
     """Pairs of documents that connect all similar ones, and few others.
 
-    Two documents are a pair if their sizes allow it and they share enough keys. A key
-    that more than PAIRED documents have connects them all without that, by a pair of
-    each with the first. Rows of such a key that a slice has already connected have size 0.
+    Two documents are a pair if their sizes allow it and they share enough keys that at
+    most PAIRED documents have. A more frequent key connects its documents without that,
+    by a pair of each with the first, but only those that `linking_keys` names. Rows of
+    such a key have size 0. Keys of a single document are left out before rows are shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
+    shared_counts = docs.sparkSession.sparkContext.broadcast(counts)
+
+    def choose(column: pa.Array) -> list[pa.Array]:
+        values, starts = shingle_sets(column, words)
+        found, first = rare_keys(values, starts, percent, shared_counts.value)
+        return [pa.array(np.diff(starts)), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(found.view(np.int64)))]
+
+    chosen = stored(add_columns(docs, "text", "size long, keys array<long>", choose).drop("text"), "shingle_keys")
+    key_bits = docs.sparkSession.sparkContext.broadcast(_key_bits(chosen))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            values, starts = shingle_sets(batch["text"], words)
-            found, first = rare_keys(values, starts, percent, shared.value)
-            ids, sizes = (np.repeat(column, np.diff(first)) for column in (batch["doc_id"].to_numpy(), np.diff(starts)))
-            _, group, many = np.unique(found, return_inverse=True, return_counts=True)
-            frequent = many[group] > PAIRED
-            joined, joined_ids = combine_keys(found[frequent], ids[frequent])
-            columns = [found[~frequent], joined], [ids[~frequent], joined_ids], [sizes[~frequent], np.zeros(len(joined), np.int64)]
-            key, doc_id, size = map(np.concatenate, columns)
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc_id), pa.array(size)], ["key", "doc_id", "size"])
+        for batch in batches:
+            starts = batch["keys"].offsets.to_numpy().astype(np.int64)
+            starts, found = starts - starts[0], batch["keys"].flatten().to_numpy().view(np.uint64)
+            sizes = batch["size"].to_numpy()
+            place = (found % np.uint64(FILTER_BITS)).astype(np.int64)
+            several, frequent = ((bits[place >> 3] >> (place & 7) & 1).astype(bool) for bits in key_bits.value)
+            # of the keys that similar sets have to share, only as many can be frequent as the set has
+            common, passed = common_keys(sizes, percent), np.concatenate([[0], np.cumsum(frequent)])
+            enough = np.maximum(enough_rare(common), common - np.diff(passed[starts]))
+            ids, size, enough = (np.repeat(column, np.diff(starts)) for column in (batch["doc_id"].to_numpy(), sizes, enough))
+            linking, rare = linking_keys(frequent, starts, percent, sizes), several & ~frequent
+            joined, joined_ids = combine_keys(found[linking], ids[linking])
+            none = np.zeros(len(joined), np.int64)
+            columns = [found[rare], joined], [ids[rare], joined_ids], [size[rare], none], [enough[rare], none]
+            key, doc_id, size, enough = map(np.concatenate, columns)
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), *map(pa.array, (doc_id, size, enough))], ["key", "doc_id", "size", "enough"])
 
     same = Window.partitionBy("key").orderBy("doc_id")
     every, before = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing), same.rowsBetween(-PAIRED, -1)
-    met = docs.mapInArrow(keys, "key long, doc_id long, size long").select(
+    met = chosen.mapInArrow(keys, "key long, doc_id long, size long, enough long").select(
         "*", F.count("*").over(every).alias("n"), F.min("size").over(every).alias("least"), F.first("doc_id").over(every).alias("first")
     )
-    to_first = F.array(F.struct(F.col("first").alias("doc_id"), F.lit(0).cast("long").alias("size")))
-    others = F.when((F.col("n") > PAIRED) | (F.col("least") == 0), to_first).otherwise(F.collect_list(F.struct("doc_id", "size")).over(before))
-    pairs = met.where("n > 1").select("doc_id", "size", others.alias("others")).select("doc_id", "size", F.explode("others").alias("other"))
+    none = F.lit(0).cast("long")
+    to_first = F.array(F.struct(F.col("first").alias("doc_id"), none.alias("size"), none.alias("enough")))
+    others = F.when(F.col("least") == 0, to_first).otherwise(F.collect_list(F.struct("doc_id", "size", "enough")).over(before))
+    pairs = met.where("n > 1").select("doc_id", "size", "enough", others.alias("others")).withColumn("other", F.explode("others"))
     small, large = F.least("size", "other.size"), F.greatest("size", "other.size")
     fitting = pairs.where((F.col("doc_id") != F.col("other.doc_id")) & ((small == 0) | (100 * small >= percent * large)))
     ends = F.least("doc_id", "other.doc_id").alias("doc_id"), F.greatest("doc_id", "other.doc_id").alias("other")
-    common = fitting.select(*ends, small.alias("size")).groupBy("doc_id", "other").agg(F.count("*").alias("n"), F.min("size").alias("size"))
-    return common.where(F.col("n") * 2000 > F.col("size") * percent).select("doc_id", "other")
+    common = fitting.select(*ends, F.least("enough", "other.enough").alias("enough")).groupBy("doc_id", "other").agg(F.count("*").alias("n"), F.min("enough").alias("enough"))
+    return common.where("n >= enough").select("doc_id", "other")
+
+
+def _key_bits(chosen: DataFrame) -> np.ndarray:
+    """Two rows of FILTER_BITS bits: keys that several documents have, and those that more than PAIRED have.
+
+    Keys that share a bit with such a one count as such too.
+    """
+    place = F.pmod("key", F.lit(FILTER_BITS)) + 1
+    several = chosen.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    placed = several.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("position"), "n").repartition("bucket")
+    frequent = F.when(F.col("n") > PAIRED, F.col("position"))
+    found = placed.groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("several"), F.bitmap_construct_agg(frequent).alias("frequent"))
+    bits = np.zeros((2, -(-FILTER_BITS // (8 * BUCKET_BYTES)), BUCKET_BYTES), np.uint8)
+    for row in found.collect():
+        bits[:, row["bucket"] - 1] = [np.frombuffer(row[name], np.uint8) for name in ("several", "frequent")]
+    return bits.reshape(2, -1)
 
 
 def _copies(sets: DataFrame, leaders: DataFrame) -> DataFrame:

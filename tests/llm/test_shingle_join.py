@@ -87,6 +87,23 @@ def test_frequent_keys_connect_within_slices(spark, monkeypatch):
         assert {tuple(r) for r in shingle_join.near_duplicates(docs, 4, 85).collect()} == brute_force(rows, 4, 85)
 
 
+def test_few_frequent_shingles_do_not_connect_unrelated_texts(spark):
+    """Made-up texts that all have the same eight sentences, and one copy of each with a changed word.
+
+    The counters are left empty, so that these sentences are not known to be frequent.
+    """
+    pick, rows = random.Random(11), []
+    for k in range(40):
+        text = [f"t{k}w{n}" for n in range(200)]
+        for sentence in range(8):
+            place = 20 * sentence + pick.randrange(5)
+            text[place:place] = [f"s{sentence}w{n}" for n in range(5)]
+        rows += [" ".join(text), " ".join([*text[:-1], "changed"])]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    pairs = shingle_join._candidates(docs, np.zeros(shingle_join.COUNTERS, np.int64), 5, 80)
+    assert {tuple(pair) for pair in pairs.collect()} == {(k, k + 1) for k in range(0, 80, 2)}
+
+
 def test_prefix_tree_matches_comparison_of_all_sets():
     pick = random.Random(1)
     for _ in range(100):
