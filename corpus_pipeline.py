@@ -42,12 +42,13 @@ def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Sequences of up to 2048 token ids, each with the pieces of documents that it holds.
 
     Only lengths are packed. The ids follow by a number of each piece's own, since
-    documents may lack a doc_id or share one.
+    documents may lack a doc_id or share one. Until they are joined, ids take two
+    bytes each, which is enough for this vocabulary.
     """
-    cut = packing.token_pieces(docs, jobs.vocabulary("byte_bpe_50k.tiktoken"))
+    cut = packing.token_pieces(docs, jobs.vocabulary("byte_bpe_50k.tiktoken"), id_bytes=2)
     pieces = stored(cut.withColumn("number", F.monotonically_increasing_id()), "token_pieces")
     placed = packing.pack(pieces.select("number", "length")).drop("length")
-    return packing.join_sequences(pieces.join(placed, "number"))
+    return packing.join_sequences(pieces.join(placed, "number"), id_bytes=2)
 
 
 STAGES = [

@@ -65,12 +65,13 @@ def load_tokens(ranks_file: str, special: tuple[tuple[str, int], ...] = ()) -> B
     return ByteTokens(ranks_file, special)
 
 
-def token_pieces(docs: DataFrame, ranks_file: str, size: int = 2048, end_id: int = 0, special: dict[str, int] | None = None) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks_file: str, size: int = 2048, end_id: int = 0, special: dict[str, int] | None = None, id_bytes: int = 4) -> DataFrame:
     """Tokenise each text, end it with `end_id` and cut it into pieces of at most `size` tokens.
 
     Returns doc_id, piece (from 0), start (the document's tokens before it),
-    length, and ids (unsigned 32-bit little-endian). Only the first piece of a
-    document that is longer than `size` may be shorter than that. Null and empty
+    length, and ids (unsigned little-endian, of 4 bytes each, or of 2 for less disk
+    and shuffle if the vocabulary has no id above 65535). Only the first piece of
+    a document that is longer than `size` may be shorter than that. Null and empty
     texts give one piece that holds the end alone. Repeated rows are packed as
     often as they occur. `ranks_file` must be readable on every executor. Strings
     in `special` become the id given there; without it they are ordinary text.
@@ -78,9 +79,12 @@ def token_pieces(docs: DataFrame, ranks_file: str, size: int = 2048, end_id: int
     own_ids = tuple((special or {}).items())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = load_tokens(ranks_file, own_ids)
+        if max(tokens.tokenizer.max_token_value, end_id) >= 256**id_bytes:
+            raise ValueError(f"{ranks_file} has ids that do not fit into {id_bytes} bytes")
         for batch in slices(batches):
-            ids, starts = load_tokens(ranks_file, own_ids).encode(batch["text"])
-            ids = np.insert(ids, starts[1:], end_id).astype("<u4")
+            ids, starts = tokens.encode(batch["text"])
+            ids = np.insert(ids, starts[1:], end_id).astype(f"<u{id_bytes}")
             starts = starts + np.arange(len(starts))
             total = np.diff(starts)
             n = -(-total // size)
@@ -89,7 +93,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, size: int = 2048, end_id: int
             short = total - (n - 1) * size
             start = np.where(piece == 0, 0, short[row] + (piece - 1) * size)
             length = np.where(piece == 0, short[row], size)
-            cuts = np.append(starts[row] + start, starts[-1]).astype(np.int64) * 4
+            cuts = np.append(starts[row] + start, starts[-1]).astype(np.int64) * id_bytes
             data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(row), [None, pa.py_buffer(cuts), pa.py_buffer(ids)])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), data.cast(pa.binary())],
@@ -176,9 +180,21 @@ def pack(pieces: DataFrame, size: int = 2048, group_pieces: int = GROUP_PIECES)
     return dealt.groupBy("__group").applyInPandas(run, f"{columns}, sequence_id long, offset long")
 
 
-def join_sequences(packed: DataFrame) -> DataFrame:
-    """Each sequence's length, token ids and pieces in their order, from packed pieces with their ids."""
+def join_sequences(packed: DataFrame, id_bytes: int = 4) -> DataFrame:
+    """Each sequence's length, token ids and pieces in their order, from packed pieces with their ids.
+
+    The pieces' ids have `id_bytes` bytes each, those of the sequences always 4.
+    """
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "piece", "start", "length", "ids")))
     gathered = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts"))
     ids = F.unhex(F.array_join(F.transform("parts", lambda p: F.hex(p["ids"])), ""))
-    return gathered.select("sequence_id", "length", ids.alias("ids"), F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces"))
+    joined = gathered.select("sequence_id", "length", ids.alias("ids"), F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces"))
+
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                rows = batch.slice(start, 500)
+                wide = [np.frombuffer(ids, f"<u{id_bytes}").astype("<u4").tobytes() for ids in rows["ids"].to_pylist()]
+                yield rows.set_column(rows.schema.get_field_index("ids"), "ids", pa.array(wide, pa.binary()))
+
+    return joined if id_bytes == 4 else joined.mapInArrow(widen, joined.schema)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tellerflow.llm import chat, exact_dedup, fertility, jobs, packing, pieces, sharding, url_filter
+from tellerflow.llm.storage import stored
 from tellerflow.sources.storage import new_run_dir
 
 ODD_TEXTS = [None, "", " ", "  two  spaces\n\n\tand tab ", "Zwölf Boxkämpfer", "漢字 🦊 ñ", "<s> </s> <0x41>", "a" * 5000, "same", "same"]
@@ -153,3 +154,23 @@ def test_training_sequences_hold_every_text(spark):
     got = [long_text] + [ids for (doc_id, _), parts in found.items() if doc_id != 1 for ids in parts]
     encode = packing.load_tokens(jobs.vocabulary("byte_bpe_50k.tiktoken")).tokenizer.encode_ordinary
     assert sorted(got) == sorted(encode(text) + [0] for _, text in texts)
+
+
+def test_ids_take_two_bytes_until_they_are_joined(spark, monkeypatch):
+    tables = []
+
+    def keep(df, job):
+        tables.append(stored(df, job))
+        return tables[-1]
+
+    monkeypatch.setattr(corpus_pipeline, "stored", keep)
+    docs = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "doc_id long, text string")
+    sequences = corpus_pipeline.training_sequences(spark, docs, "")
+    assert {r.ids_size / r.length for r in tables[0].select("length", F.octet_length("ids").alias("ids_size")).collect()} == {2}
+    assert all(len(r.ids) == 4 * r.length for r in sequences.collect())
+
+
+def test_ids_that_need_more_bytes_are_refused(spark):
+    docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
+    with pytest.raises(Exception, match="do not fit into 2 bytes"):
+        packing.token_pieces(docs, jobs.vocabulary("byte_bpe_50k.tiktoken"), special={"<|end|>": 65536}, id_bytes=2).collect()
